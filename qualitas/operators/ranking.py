@@ -6,10 +6,11 @@ rows to one task. Here the work is split instead:
 1. Rows are first collapsed to their distinct sort keys with a weight (the copy
    count), so a value held by a third of the table becomes one row after map-side
    aggregation.
-2. One small aggregate finds up to ``MAX_BUCKETS - 1`` approximate cut points of the
-   leading sort column over the distinct keys; that is the only eager job. Keys are
-   bucketed by those cuts (NULL keys first, NaN keys last), so buckets hold about the
-   same number of distinct keys.
+2. One small aggregate counts the distinct keys. Up to ``ROWS_PER_BUCKET`` keys are
+   ranked by one running sum. Beyond that a second aggregate finds approximate cut
+   points of the leading sort column (at most ``MAX_BUCKETS - 1``), and keys are
+   bucketed by them (NULL keys first, NaN keys last), so buckets hold about the same
+   number of distinct keys.
 3. A running sum inside each bucket plus the total of all earlier buckets gives every
    key the number of rows that sort before it. The table of bucket totals has at most
    ``MAX_BUCKETS + 2`` rows per group, which bounds what is broadcast.
@@ -88,30 +89,38 @@ def order_offsets(
     ``keyed`` holds one row per distinct (group, key). Keys sort ascending with NULLs
     first and NaN after all numbers; offsets restart in every group.
     """
-    first = order_cols[0]
-    sur = order_surrogate(F.col(quote(first)), keyed.schema[first].dataType)
-    sur = sur if sur is not None else F.lit(0.0)
-    with_sur = keyed.withColumn(_SUR, sur)
-
-    is_regular = F.col(_SUR).isNotNull() & ~F.isnan(_SUR)
-    probes = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    stats_row = with_sur.agg(
-        F.count(F.when(is_regular, F.lit(1))).alias("n"),
-        F.percentile_approx(F.when(is_regular, F.col(_SUR)), probes, MAX_BUCKETS * 10).alias("cuts"),
+    groups = [quote(g) for g in group_cols]
+    stats_row = keyed.agg(
         F.count(F.lit(1)).alias("keys"),
         F.coalesce(F.sum(weight), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.max(weight), F.lit(0)).cast("long").alias("max_weight"),
     ).first()
-    n = int(stats_row["n"])
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
-    cuts: list[float] = []
-    if buckets > 1 and stats_row["cuts"]:
-        q = stats_row["cuts"]
-        picks = {q[round(k * MAX_BUCKETS / buckets) - 1] for k in range(1, buckets)}
-        cuts = sorted(c for c in picks if c is not None and not math.isinf(c))
-    stats = OffsetStats(
-        int(stats_row["keys"]), int(stats_row["rows"]), int(stats_row["max_weight"]), len(cuts) + 1
-    )
+    keys, rows, max_weight = (int(stats_row[k]) for k in ("keys", "rows", "max_weight"))
+
+    if keys <= ROWS_PER_BUCKET:
+        # Few enough distinct keys for one task: a single running sum, bounded by
+        # ROWS_PER_BUCKET rows however large the underlying table is.
+        ordered = (
+            Window.partitionBy(*groups)
+            .orderBy(*_ascending(order_cols))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        out = keyed.withColumn(
+            offset_col, (F.sum(weight).over(ordered) - F.col(weight)).cast("long")
+        )
+        return out, OffsetStats(keys, rows, max_weight, 1)
+
+    first = order_cols[0]
+    sur = order_surrogate(F.col(quote(first)), keyed.schema[first].dataType)
+    with_sur = keyed.withColumn(_SUR, sur if sur is not None else F.lit(0.0))
+    buckets = min(MAX_BUCKETS, math.ceil(keys / ROWS_PER_BUCKET))
+    probes = [k / buckets for k in range(1, buckets)]
+    is_regular = F.col(_SUR).isNotNull() & ~F.isnan(_SUR)
+    found = with_sur.agg(
+        F.percentile_approx(F.when(is_regular, F.col(_SUR)), probes, 10 * buckets + 10_000)
+    ).first()[0] or []
+    cuts = sorted({c for c in found if c is not None and not math.isinf(c)})
+    stats = OffsetStats(keys, rows, max_weight, len(cuts) + 1)
 
     regular_bucket: Column = F.lit(0)
     if cuts:
@@ -127,7 +136,6 @@ def order_offsets(
         .otherwise(regular_bucket),
     ).drop(_SUR, "__b")
 
-    groups = [quote(g) for g in group_cols]
     within = (
         Window.partitionBy(*groups, _BUCKET)
         .orderBy(*_ascending(order_cols))
