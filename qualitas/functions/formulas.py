@@ -15,8 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PREFIX = re.compile(r"^\s*y\s*(>=|<=)\s*")
-# A formula body may use numbers, x, arithmetic, parentheses, commas and function names.
-FORMULA_PATTERN = r"^\s*(y\s*(>=|<=)\s*)?[\w\s.+\-*/(),%]*\bx\b[\w\s.+\-*/(),%]*$"
+# The shape a formula must have: optional 'y>=' or 'y<=', then terms joined by + - * / %.
+# A term is x, a number, a function call or a parenthesized group (one level deep).
+# Anything this shape lets through but Spark cannot parse is rejected when planned.
+_NUMBER = r"\d+(\.\d*)?([eE][+-]?\d+)?"
+_TERM = r"[+-]?\s*(x|" + _NUMBER + r"|[A-Za-z_]\w*\s*\([^()]*\)|\([^()]*\))"
+FORMULA_PATTERN = r"^\s*(y\s*(>=|<=)\s*)?" + _TERM + r"(\s*[-+*/%]\s*" + _TERM + r")*\s*$"
+MENTIONS_X = r"\bx\b"
 
 _ROW = "__qualitas_row"
 
@@ -28,7 +33,7 @@ def formula_body(text: str) -> str:
 
 def is_formula_text(text: Column) -> Column:
     """Column test: the text looks like a formula in x (with an optional prefix)."""
-    return F.coalesce(text.rlike(FORMULA_PATTERN), F.lit(False))
+    return F.coalesce(text.rlike(FORMULA_PATTERN) & text.rlike(MENTIONS_X), F.lit(False))
 
 
 def quote(name: str) -> str:
