@@ -5,7 +5,8 @@ rows to one task. Here the work is split instead:
 
 1. Rows are first collapsed to their distinct sort keys with a weight (the copy
    count), so a value held by a third of the table becomes one row after map-side
-   aggregation.
+   aggregation. The distinct keys are checkpointed once to the shared folder
+   (``spark.checkpoint.dir``) and every later step reads them from there.
 2. One small aggregate counts the distinct keys. Up to ``ROWS_PER_BUCKET`` keys are
    ranked by one running sum. Beyond that a second aggregate finds approximate cut
    points of the leading sort column (at most ``MAX_BUCKETS - 1``), and keys are
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualitas.functions.formulas import quote
+from qualitas.session import shared_dir
 
 MAX_BUCKETS = 4096
 ROWS_PER_BUCKET = 1_000_000
@@ -90,6 +92,11 @@ def order_offsets(
     first and NaN after all numbers; offsets restart in every group.
     """
     groups = [quote(g) for g in group_cols]
+    # The distinct keys feed both the count below and the ranking itself; writing them
+    # once to the shared checkpoint folder keeps the input from being aggregated twice
+    # and cuts the lineage of everything downstream.
+    shared_dir(keyed.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     stats_row = keyed.agg(
         F.count(F.lit(1)).alias("keys"),
         F.coalesce(F.sum(weight), F.lit(0)).cast("long").alias("rows"),

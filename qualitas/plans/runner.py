@@ -73,16 +73,50 @@ class ItemSpec:
 _SPEC_FIELDS = [f for f in ItemSpec.__dataclass_fields__]
 
 
-def item_specs(catalog: RuleCatalog, clock: RunClock, rule_ids: DataFrame) -> list[ItemSpec]:
-    """Decoded, validated and stamped items of the given rules, collected to the driver."""
-    items = validated_items(catalog).join(rule_ids.select("rule_id").distinct(), "rule_id", "left_semi")
+def item_spec_frame(
+    catalog: RuleCatalog,
+    clock: RunClock,
+    rule_ids: DataFrame,
+    validated: DataFrame | None = None,
+    windows: DataFrame | None = None,
+) -> DataFrame:
+    """Decoded, validated and stamped items of the given rules with their windows."""
+    validated = validated_items(catalog) if validated is None else validated
+    windows = rule_window(catalog) if windows is None else windows
+    items = validated.join(rule_ids.select("rule_id").distinct(), "rule_id", "left_semi")
     named = items.join(catalog.rules.select("rule_id", "rule_name"), "rule_id", "left")
-    windowed = named.join(rule_window(catalog), "rule_id", "left")
-    stamped = run_stamp(windowed, clock)
-    rows = stamped.select(*_SPEC_FIELDS).orderBy("rule_id", "rule_item_id").collect()
+    windowed = named.join(windows, "rule_id", "left")
+    return run_stamp(windowed, clock).select(*_SPEC_FIELDS)
+
+
+def item_specs(catalog: RuleCatalog, clock: RunClock, rule_ids: DataFrame) -> list[ItemSpec]:
+    """The items of the given rules, collected to the driver (a catalog is metadata)."""
+    rows = item_spec_frame(catalog, clock, rule_ids).orderBy("rule_id", "rule_item_id").collect()
     return [ItemSpec(**row.asDict()) for row in rows]
 
 
+def rule_plan(
+    catalog: RuleCatalog, clock: RunClock, rule_ids: DataFrame
+) -> tuple[list, list[ItemSpec]]:
+    """Preflight rows of the given rules and their items, fetched in one job."""
+    ids = rule_ids.select("rule_id").distinct()
+    validated, windows = validated_items(catalog), rule_window(catalog)
+    checks = rule_preflight(catalog, validated, windows).join(ids, "rule_id", "left_semi")
+    specs = item_spec_frame(catalog, clock, ids, validated, windows)
+    joined = checks.withColumnRenamed("problem", "rule_problem").join(specs, "rule_id", "left")
+    rows = joined.orderBy("rule_id", "rule_item_id").collect()
+    checks_out, seen = [], set()
+    for row in rows:
+        if row["rule_id"] not in seen:
+            seen.add(row["rule_id"])
+            checks_out.append({"rule_id": row["rule_id"], "runnable": row["runnable"],
+                               "problem": row["rule_problem"]})
+    spec_list = [
+        ItemSpec(**{f: row[f] for f in _SPEC_FIELDS}) for row in rows if row["rule_item_id"] is not None
+    ]
+    return checks_out, spec_list
+
+
 def _words(text: str | None) -> list[str]:
     return (text or "").split()
 
@@ -216,14 +250,12 @@ def run_rule(
     item must plan; otherwise :class:`RuleRejected` is raised before any write.
     """
     clock = clock or RunClock.now()
-    ids = _rule_ids(catalog, rule_name)
-    checks = rule_preflight(catalog).join(ids, "rule_id", "left_semi").collect()
+    checks, specs = rule_plan(catalog, clock, _rule_ids(catalog, rule_name))
     if not checks:
         raise RuleRejected(f"no rule is named {rule_name!r}")
     refused = [f"rule {r['rule_id']}: {r['problem']}" for r in checks if not r["runnable"]]
     if refused:
         raise RuleRejected("; ".join(refused))
-    specs = item_specs(catalog, clock, ids)
     return run_items(spark, specs, store, clock, resume)
 
 

@@ -235,14 +235,18 @@ def rule_catalog_integrity(catalog: RuleCatalog) -> DataFrame:
     )
 
 
-def rule_preflight(catalog: RuleCatalog) -> DataFrame:
+def rule_preflight(
+    catalog: RuleCatalog, items: DataFrame | None = None, chosen: DataFrame | None = None
+) -> DataFrame:
     """Whether each rule may run: ``rule_id``, ``runnable``, ``problem``.
 
     Problems, first that applies: no_items, invalid_item, bad_window (windows stored
     but none usable), needs_window (a missing-period item on the default window),
     no_placeholder (a fluctuation item whose SQL never names the window start).
+    ``items`` and ``chosen`` may pass in already computed :func:`validated_items` and
+    :func:`rule_window` results.
     """
-    items = validated_items(catalog)
+    items = validated_items(catalog) if items is None else items
     placeholder = F.col("qt_content").contains(":startDate") | F.col("qt_content").contains(
         "${startDate}"
     )
@@ -258,7 +262,7 @@ def rule_preflight(catalog: RuleCatalog) -> DataFrame:
         ).alias("n_unbound"),
     )
     windows = catalog.periods.groupBy("rule_id").agg(F.count(F.lit(1)).alias("n_windows"))
-    chosen = rule_window(catalog)
+    chosen = rule_window(catalog) if chosen is None else chosen
     joined = (
         catalog.rules.select("rule_id")
         .join(per_rule, "rule_id", "left")
