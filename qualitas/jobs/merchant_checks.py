@@ -90,3 +90,11 @@ def merchant_gmv_fluctuation_by_day(spark: SparkSession, base_dir: str) -> DataF
         F.coalesce("unknown", F.lit(0)).cast("long").alias("unknown"),
         verdict(total, failed).alias("qt_summary"),
     )
+
+
+def merchant_master_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flag merchants registered more than once in the master extract (same merchant_id)."""
+    master = load_table(spark, base_dir, "merchant_profile").select(
+        "merchant_id", "merchant_name", "merchant_status", "updated_time"
+    )
+    return duplicate_keys(master, "merchant_id")

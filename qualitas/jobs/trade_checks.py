@@ -119,3 +119,16 @@ def trade_merchant_name_check(spark: SparkSession, base_dir: str) -> DataFrame:
     names = load_table(spark, base_dir, MERCHANT_PROFILE).select("merchant_id", "merchant_name")
     sample = trades.join(sized_broadcast(names, MERCHANT_BROADCAST_ROWS), "merchant_id", "left")
     return null_check(sample.select("trade_id", "merchant_id", "merchant_name"), "merchant_name")
+
+
+LATE_LOAD_HOURS = 24.0
+
+
+def trade_load_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours from trade time to load time must lie in [0, 24]; late or unknown loads fail.
+
+    The difference is taken between the two wall-clock timestamps, with no time zone.
+    """
+    feed = _feed(spark, base_dir, "trade_id", "trade_time", "load_time")
+    hours = F.expr("timestampdiff(MICROSECOND, trade_time, load_time)") / F.lit(3.6e9)
+    return range_constant(feed.withColumn("lateness_hours", hours), ["lateness_hours"], 0.0, LATE_LOAD_HOURS)
