@@ -224,6 +224,10 @@ def ranked_values(
     return explode_ranks(runs, stats, value, group_cols, rank_col)
 
 
+_SIDE = "__side"
+_VALUE = "__value"
+
+
 def rank_align(
     current: DataFrame,
     prior: DataFrame,
@@ -235,15 +239,46 @@ def rank_align(
     """Pair two samples of one column by ascending rank, keeping unpaired ranks.
 
     Output: (groups,) ``rn``, ``value`` (current side) and ``prior_value``; the shorter
-    side is NULL at the ranks it lacks. Ranks sort NULLs first and NaN last.
+    side is NULL at the ranks it lacks. Ranks sort NULLs first and NaN last. Both
+    sides are ranked in one pass, as two groups of one table.
     """
-    cur = ranked_values(current.select(*group_cols, value), value, group_cols, rank_col)
-    pri = ranked_values(
-        prior.select(*group_cols, F.col(quote(value)).alias(prior_value)), prior_value, group_cols, rank_col
+    groups = [quote(g) for g in group_cols]
+    tagged = current.select(*groups, F.col(quote(value)).alias(_VALUE), F.lit(0).alias(_SIDE)).unionByName(
+        prior.select(*groups, F.col(quote(value)).alias(_VALUE), F.lit(1).alias(_SIDE))
     )
+    ranked = ranked_values(tagged, _VALUE, [*group_cols, _SIDE], rank_col)
+    cur = ranked.where(F.col(_SIDE) == 0).select(*groups, rank_col, F.col(_VALUE).alias(value))
+    pri = ranked.where(F.col(_SIDE) == 1).select(*groups, rank_col, F.col(_VALUE).alias(prior_value))
     return cur.join(pri, [*group_cols, rank_col], "full")
 
 
+def positions_by_side(
+    left: DataFrame, right: DataFrame, columns: Sequence[str], positions: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`distinct_with_positions` of two tables with the same columns, in one pass."""
+    cols = list(columns)
+    tagged = left.select(*[quote(c) for c in cols], F.lit(0).alias(_SIDE)).unionByName(
+        right.select(*[quote(c) for c in cols], F.lit(1).alias(_SIDE))
+    )
+    both = _positions(tagged, cols, positions[0], [_SIDE])
+    pick = [quote(c) for c in cols]
+    lpos = both.where(F.col(_SIDE) == 0).select(*pick, F.col(positions[0]))
+    rpos = both.where(F.col(_SIDE) == 1).select(*pick, F.col(positions[0]).alias(positions[1]))
+    return lpos, rpos
+
+
+def _positions(df: DataFrame, cols: list[str], positions: str, group_cols: Sequence[str]) -> DataFrame:
+    keyed = df.groupBy(*[quote(g) for g in group_cols], *[quote(c) for c in cols]).agg(
+        F.count(F.lit(1)).alias(_WEIGHT)
+    )
+    offsets, _ = order_offsets(keyed, cols, _WEIGHT, group_cols, offset_col=_START)
+    return offsets.select(
+        *[quote(g) for g in group_cols],
+        *[quote(c) for c in cols],
+        F.sequence(F.col(_START) + 1, F.col(_START) + F.col(_WEIGHT)).alias(positions),
+    )
+
+
 def distinct_with_positions(
     df: DataFrame, columns: Sequence[str] | None = None, positions: str = "rn"
 ) -> DataFrame:
@@ -253,10 +288,4 @@ def distinct_with_positions(
     numbers, strings in binary order). The arrays of all distinct rows together hold
     1..n once each, and an array's length is that row's copy count.
     """
-    cols = list(columns or df.columns)
-    keyed = df.groupBy(*[quote(c) for c in cols]).agg(F.count(F.lit(1)).alias(_WEIGHT))
-    offsets, _ = order_offsets(keyed, cols, _WEIGHT, offset_col=_START)
-    return offsets.select(
-        *[quote(c) for c in cols],
-        F.sequence(F.col(_START) + 1, F.col(_START) + F.col(_WEIGHT)).alias(positions),
-    )
+    return _positions(df, list(columns or df.columns), positions, ())
