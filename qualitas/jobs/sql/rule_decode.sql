@@ -12,7 +12,7 @@ with raw_items as (
          case when is_object then json_extract_string(method_text, '$.upperLimit') end as upper_limit,
          case when is_object then json_extract_string(method_text, '$.qtContent2') end as qt_content2
   from raw_items
-), judged_items as (
+), items_checked as (
   select d.*,
          case when method_text is null then 'no_text'
               when not is_object then 'bad_json'

@@ -12,7 +12,7 @@ with raw_items as (
          case when is_object then json_extract_string(method_text, '$.upperLimit') end as upper_limit,
          case when is_object then json_extract_string(method_text, '$.qtContent2') end as qt_content2
   from raw_items
-), judged_items as (
+), items_checked as (
   select d.*,
          case when method_text is null then 'no_text'
               when not is_object then 'bad_json'
@@ -36,7 +36,7 @@ with raw_items as (
   select *,
          case when case when coalesce(regexp_full_match(start_key, '[0-9]{8}') and strftime(try_strptime(start_key, '%Y%m%d'), '%Y%m%d') = start_key, false) then 'day' when coalesce(regexp_full_match(start_key, '[0-9]{10}') and coalesce(regexp_full_match(substr(start_key, 1, 8), '[0-9]{8}') and strftime(try_strptime(substr(start_key, 1, 8), '%Y%m%d'), '%Y%m%d') = substr(start_key, 1, 8), false) and try_cast(substr(start_key, 9, 2) as integer) <= 23, false) then 'hour' end = case when coalesce(regexp_full_match(end_key, '[0-9]{8}') and strftime(try_strptime(end_key, '%Y%m%d'), '%Y%m%d') = end_key, false) then 'day' when coalesce(regexp_full_match(end_key, '[0-9]{10}') and coalesce(regexp_full_match(substr(end_key, 1, 8), '[0-9]{8}') and strftime(try_strptime(substr(end_key, 1, 8), '%Y%m%d'), '%Y%m%d') = substr(end_key, 1, 8), false) and try_cast(substr(end_key, 9, 2) as integer) <= 23, false) then 'hour' end then case when coalesce(regexp_full_match(start_key, '[0-9]{8}') and strftime(try_strptime(start_key, '%Y%m%d'), '%Y%m%d') = start_key, false) then 'day' when coalesce(regexp_full_match(start_key, '[0-9]{10}') and coalesce(regexp_full_match(substr(start_key, 1, 8), '[0-9]{8}') and strftime(try_strptime(substr(start_key, 1, 8), '%Y%m%d'), '%Y%m%d') = substr(start_key, 1, 8), false) and try_cast(substr(start_key, 9, 2) as integer) <= 23, false) then 'hour' end end as granularity
   from windows
-), judged_windows as (
+), windows_checked as (
   select *,
          case when start_date is null or end_date is null then 'null_bound'
               when start_key is null or end_key is null then 'bad_format'
@@ -49,10 +49,10 @@ with raw_items as (
          count(*) filter (where qt_method = 'deletionDateCheck') as n_periodic,
          count(*) filter (where qt_method = 'rangeCheck' and scene = 'wave'
                           and not (contains(qt_content, ':startDate') or contains(qt_content, '${startDate}'))) as n_unbound
-  from judged_items group by rule_id
+  from items_checked group by rule_id
 ), per_window as (
   select rule_id, count(*) as n_windows, count(*) filter (where problem is null) as n_usable
-  from judged_windows group by rule_id
+  from windows_checked group by rule_id
 ), decided as (
   select r.rule_id,
          case when coalesce(p.n_items, 0) = 0 then 'no_items'
