@@ -46,3 +46,22 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     which adaptive execution splits skewed keys.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def comparable(df: DataFrame, name: str) -> Column:
+    """The column in a form Spark can group, join and sort on.
+
+    Maps can be neither compared nor ordered, so a map becomes the array of its entries
+    sorted by key; two maps with the same entries then compare equal.
+    """
+    col = F.col(quote(name))
+    if isinstance(df.schema[name].dataType, T.MapType):
+        return F.array_sort(F.map_entries(col))
+    return col
+
+
+def restored(df: DataFrame, name: str, col: Column) -> Column:
+    """Undo :func:`comparable` for output: sorted entries become a map again."""
+    if isinstance(df.schema[name].dataType, T.MapType):
+        return F.map_from_entries(col)
+    return col

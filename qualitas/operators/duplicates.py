@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from qualitas.functions.formulas import quote
 from qualitas.labels import DUPLICATE, UNIQUE
-from qualitas.operators.common import labelled, require_free
+from qualitas.operators.common import comparable, labelled, require_free
 
 _KEY = "__key"
 NUM = "num"
@@ -39,7 +39,7 @@ def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     Rows are compared column by column, NULL equal to NULL and NaN equal to NaN.
     """
     cols = list(columns or df.columns)
-    key = F.struct(*[F.col(quote(c)) for c in cols])
+    key = F.struct(*[comparable(df, c).alias(c) for c in cols])
     return _flag(with_group_count(df, key))
 
 
@@ -51,7 +51,7 @@ def key_struct(df: DataFrame, keys: str | Sequence[str]) -> Column:
         expr = F.expr(f"struct({keys})")
         df.select(expr)  # resolve now so a bad key fails before any job runs
         return expr
-    return F.struct(*[F.col(quote(k)) for k in keys])
+    return F.struct(*[comparable(df, k).alias(k) for k in keys])
 
 
 def duplicate_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -72,7 +72,7 @@ def duplicate_key_groups(
     and NaN equal to NaN. Keys seen once are left out.
     """
     cols = list(columns or df.columns)
-    versions = df.groupBy(*[quote(c) for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
+    versions = df.groupBy(*[comparable(df, c).alias(c) for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
     per_key = versions.groupBy(quote(key)).agg(
         F.sum("__n").cast("long").alias(NUM), F.count(F.lit(1)).alias("versions")
     )

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualitas.functions.formulas import quote
+from qualitas.operators.common import comparable, restored
 from qualitas.session import shared_dir
 
 MAX_BUCKETS = 4096
@@ -268,13 +269,13 @@ def positions_by_side(
 
 
 def _positions(df: DataFrame, cols: list[str], positions: str, group_cols: Sequence[str]) -> DataFrame:
-    keyed = df.groupBy(*[quote(g) for g in group_cols], *[quote(c) for c in cols]).agg(
+    keyed = df.groupBy(*[quote(g) for g in group_cols], *[comparable(df, c).alias(c) for c in cols]).agg(
         F.count(F.lit(1)).alias(_WEIGHT)
     )
     offsets, _ = order_offsets(keyed, cols, _WEIGHT, group_cols, offset_col=_START)
     return offsets.select(
         *[quote(g) for g in group_cols],
-        *[quote(c) for c in cols],
+        *[restored(df, c, F.col(quote(c))).alias(c) for c in cols],
         F.sequence(F.col(_START) + 1, F.col(_START) + F.col(_WEIGHT)).alias(positions),
     )
 

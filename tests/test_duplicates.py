@@ -42,3 +42,18 @@ def test_duplicate_key_groups_versions(spark):
 def test_row_count_is_kept(spark):
     df = copies(spark)
     assert duplicate_rows(df).count() == df.count() == duplicate_keys(df, "a, b").count()
+
+
+def test_map_columns_compare_by_entries(spark):
+    from qualitas.operators.compare import dataset_compare
+    from qualitas.operators.ranking import distinct_with_positions
+
+    df = spark.sql(
+        "select * from values (1, map('a', 1, 'b', 2)), (1, map('b', 2, 'a', 1)), (2, map('a', 1)) as t(k, m)"
+    )
+    assert sorted(r.num for r in duplicate_rows(df).collect()) == [1, 2, 2]
+    positions = sorted((r.k, r.rn) for r in distinct_with_positions(df).collect())
+    assert positions == [(1, [1, 2]), (2, [3])]
+    out = dataset_compare(df, df.where("k = 1")).collect()
+    assert sorted((r.k, r.result) for r in out) == [(1, "same"), (2, "different")]
+    assert all(isinstance(r.m, dict) for r in out)
