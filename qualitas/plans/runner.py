@@ -287,11 +287,26 @@ def run_catalog(
         except (PySparkException, ValueError) as err:
             errors.append((int(spec.rule_id), int(spec.rule_item_id), spec.qt_hc, "error",
                            str(err).splitlines()[0][:500], None))
-    ok = [s for s in specs if s.qt_hc in done or any(s is p for p, _ in planned)]
     report_schema = "rule_id long, rule_item_id long, qt_hc string, status string, problem string, qt_summary string"
+    overviews = []
+    if planned or done:
+        ok = [s for s in specs if s.qt_hc in done] + [s for s, _ in planned]
+        try:
+            overviews.append(run_items(spark, ok, store, clock, resume, planned))
+        except PySparkException:
+            # One item failed while running: run the items one by one so the others still
+            # finish. Writes are idempotent per run id, so partial rows are replaced.
+            for spec, checked in planned:
+                try:
+                    overviews.append(run_items(spark, [spec], store, clock, False, [(spec, checked)]))
+                except PySparkException as err:
+                    errors.append((int(spec.rule_id), int(spec.rule_item_id), spec.qt_hc, "error",
+                                   str(err).splitlines()[0][:500], None))
+            finished = [s for s in specs if s.qt_hc in done]
+            if finished:
+                overviews.append(run_items(spark, finished, store, clock, True, []))
     parts = [spark.createDataFrame(errors, report_schema)]
-    if ok:
-        overview = run_items(spark, ok, store, clock, resume, planned)
+    for overview in overviews:
         parts.append(overview.select(
             "rule_id", "rule_item_id", "qt_hc", F.lit("done").alias("status"),
             F.lit(None).cast("string").alias("problem"), "qt_summary"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitas.functions.dates import (
@@ -214,15 +214,15 @@ def rule_catalog_integrity(catalog: RuleCatalog) -> DataFrame:
         F.count(F.when(F.col("valid"), F.lit(1))).alias("n_valid"),
     )
     windows = catalog.periods.groupBy("rule_id").agg(F.count(F.lit(1)).alias("n_windows"))
-    by_name = Window.partitionBy("rule_name")
-    rules = catalog.rules.select(
-        "rule_id",
-        "rule_name",
-        F.coalesce(
-            F.col("rule_name").isNotNull()
-            & (F.size(F.collect_set("rule_id").over(by_name)) > 1),
-            F.lit(False),
-        ).alias("name_shared"),
+    shared = (
+        catalog.rules.where(F.col("rule_name").isNotNull())
+        .groupBy("rule_name")
+        .agg(F.countDistinct("rule_id").alias("__ids"))
+        .where(F.col("__ids") > 1)
+        .select("rule_name", F.lit(True).alias("__shared"))
+    )
+    rules = catalog.rules.select("rule_id", "rule_name").join(shared, "rule_name", "left").select(
+        "rule_id", "rule_name", F.coalesce(F.col("__shared"), F.lit(False)).alias("name_shared")
     )
     joined = rules.join(items, "rule_id", "left").join(windows, "rule_id", "left")
     return joined.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -141,11 +141,14 @@ def start_daily_verdicts(
 def read_daily_verdicts(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest emitted verdict of every day."""
     emitted = spark.read.parquet(out_path)
-    latest = Window.partitionBy("period").orderBy(F.col("epoch").desc())
-    return (
-        emitted.withColumn("__pick", F.row_number().over(latest))
-        .where(F.col("__pick") == 1)
-        .select("period", F.col("total").cast("long"), F.col("failed").cast("long"), "qt_summary")
+    latest = emitted.groupBy("period").agg(
+        F.max_by(F.struct("total", "failed", "qt_summary"), F.col("epoch")).alias("__v")
+    )
+    return latest.select(
+        "period",
+        F.col("__v.total").cast("long").alias("total"),
+        F.col("__v.failed").cast("long").alias("failed"),
+        F.col("__v.qt_summary").alias("qt_summary"),
     )
 
 

@@ -133,3 +133,17 @@ def test_run_catalog_reports_every_rule(spark, catalog, samples):
     done = [r for r in report if r.status == "done"]
     skipped = {r.rule_id: r.problem for r in report if r.status == "skipped"}
     assert len(done) == 9 and skipped == {2: "bad_window", 3: "invalid_item", 4: "no_items", 5: "no_items"}
+
+
+def test_sweep_survives_an_item_that_fails_while_running(spark, samples):
+    good = {**ITEMS[3]}
+    # Plans fine, fails at run time: casting text to a number raises under ANSI mode.
+    failing = {**ITEMS[3], "qtContent": "select cast(b as int) as a from copies"}
+    rules = spark.createDataFrame([(1, "sweep")], "rule_id long, rule_name string")
+    items = spark.createDataFrame([(1, 1, json.dumps(good)), (2, 1, json.dumps(failing))],
+                                  "rule_item_id long, rule_id long, method_text string")
+    periods = spark.createDataFrame([], "rule_id long, start_date string, end_date string")
+    store = ParquetResultStore(spark, scratch_path(spark, "test-results"))
+    report = {r.rule_item_id: r for r in run_catalog(spark, RuleCatalog(rules, items, periods), store).collect()}
+    assert report[1].status == "done" and report[2].status == "error"
+    assert store.overview().count() == 1
