@@ -79,6 +79,24 @@ class RuleCatalog:
         )
 
 
+def catalog_from_jdbc(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str] | None = None,
+    rules: str = "rule",
+    items: str = "rule_item",
+    periods: str = "date_parameter",
+) -> RuleCatalog:
+    """A catalog read through JDBC from an operational database (tables or subqueries)."""
+    from qualitas.sources.jdbc import jdbc_scan
+
+    def read(table: str) -> DataFrame:
+        df = jdbc_scan(spark, url, table, properties)
+        return df.toDF(*[c.lower() for c in df.columns])
+
+    return RuleCatalog(read(rules), read(items), read(periods))
+
+
 def rule_items(catalog: RuleCatalog, rule_name: str) -> DataFrame:
     """Items of every rule whose name equals ``rule_name`` exactly (case and spaces count).
 

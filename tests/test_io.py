@@ -44,3 +44,16 @@ def test_window_filters_reach_the_scan(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(dt), GreaterThanOrEqual(dt,20240301), LessThanOrEqual(dt,20240302)]" in plan
     assert df.where(F.col("trade_id").isNull()).count() == 0
+
+
+def test_catalog_from_jdbc(spark):
+    from qualitas.sources.catalog import catalog_from_jdbc, rule_window
+
+    url = f"jdbc:derby:memory:c{uuid.uuid4().hex};create=true"
+    jdbc_append(spark.createDataFrame([(1, "r")], "RULE_ID bigint, RULE_NAME string"), url, "rule", DERBY)
+    jdbc_append(spark.createDataFrame([(1, 1, "{}")], "RULE_ITEM_ID bigint, RULE_ID bigint, METHOD_TEXT string"),
+                url, "rule_item", DERBY)
+    jdbc_append(spark.createDataFrame([(1, "2024-03-01", "2024-03-02")], "RULE_ID bigint, START_DATE string, END_DATE string"),
+                url, "date_parameter", DERBY)
+    catalog = catalog_from_jdbc(spark, url, DERBY)
+    assert [tuple(r) for r in rule_window(catalog).collect()] == [(1, "20240301", "20240302", False)]

@@ -40,3 +40,16 @@ def test_key_columns(spark):
     assert out["2023123100"] == ("2023123100", "2023123023")
     assert out["TBD"] == ("TBD", None)
     assert shift_key("20240301", -1) == "20240229" and shift_key("2024010100", -1) == "2023123123"
+
+
+def test_typed_keys_are_formatted_without_zone_shift(spark):
+    df = spark.sql(
+        "select * from values (date'2024-03-01', timestamp_ntz'2024-03-01 23:30:00'),"
+        " (date'2024-03-03', timestamp_ntz'2024-03-02 00:05:00') as t(d, ts)"
+    )
+    days = {r.period: r.tag for r in missing_periods(df, "d", make_window("20240301", "20240303")).collect()}
+    assert days == {"20240301": 1, "20240302": 0, "20240303": 1}
+    hours = missing_periods(df, "ts", make_window("2024030122", "2024030200")).collect()
+    assert sorted((r.period, r.tag) for r in hours) == [("2024030122", 0), ("2024030123", 1), ("2024030200", 1)]
+    by_day = missing_periods(df, "ts", make_window("20240301", "20240302")).collect()
+    assert sorted((r.period, r.tag) for r in by_day) == [("20240301", 1), ("20240302", 1)]
