@@ -6,8 +6,8 @@ A run goes in three steps, so that nothing is written unless everything can run:
    warehouse data) with their decoded parameters, run stamp and window.
 2. Plan every item's checked table. Planning resolves each sample query, so a bad
    table or column rejects the run before any record is written.
-3. Write all detail records in one job, then derive each item's verdict from the
-   written records and append one overview record per item. An item counts as done
+3. Write the detail records (a batch of items per job), then derive each item's
+   verdict from the written records and append one overview record per item. An item counts as done
    only once its overview record exists; a resumed run skips done items and replaces
    the partial detail records of the others.
 """
@@ -196,6 +196,29 @@ def finished_items(store, hcs: Iterable[str]) -> set[str]:
     return {r["qt_hc"] for r in rows}
 
 
+# Items written per job: bounds the size of one plan (and driver memory) for large catalogs.
+ITEMS_PER_WRITE = 16
+
+
+def _write_batch(
+    spark: SparkSession, planned: Sequence[tuple[ItemSpec, DataFrame]], store, clock: RunClock
+) -> None:
+    """Details of several items in one job, then their verdicts and overview records."""
+    details = reduce(
+        DataFrame.unionByName, [item_details(s, checked, clock) for s, checked in planned]
+    )
+    store.write_details(details)
+    hcs = [s.qt_hc for s, _ in planned]
+    counts = (
+        store.details()
+        .where(F.col("qt_hc").isin(hcs))
+        .groupBy("qt_hc")
+        .agg(*assessment_columns(F.col("qt_result")))
+    )
+    verdicts = counts.select("qt_hc", verdict(F.col("total"), F.col("failed")).alias("qt_summary"))
+    store.append_overview(overview_records(item_frame(spark, [s for s, _ in planned]), verdicts, clock))
+
+
 def run_items(
     spark: SparkSession,
     specs: Sequence[ItemSpec],
@@ -212,21 +235,13 @@ def run_items(
     done = finished_items(store, [s.qt_hc for s in specs]) if resume else set()
     if planned is None:
         planned = [(s, plan_item(spark, s)) for s in specs if s.qt_hc not in done]
-    pending = [s for s, _ in planned]
-    if pending:
-        details = reduce(
-            DataFrame.unionByName, [item_details(s, checked, clock) for s, checked in planned]
-        )
-        store.write_details(details)
-        hcs = [s.qt_hc for s in pending]
-        counts = (
-            store.details()
-            .where(F.col("qt_hc").isin(hcs))
-            .groupBy("qt_hc")
-            .agg(*assessment_columns(F.col("qt_result")))
-        )
-        verdicts = counts.select("qt_hc", verdict(F.col("total"), F.col("failed")).alias("qt_summary"))
-        store.append_overview(overview_records(item_frame(spark, pending), verdicts, clock))
+    for start in range(0, len(planned), ITEMS_PER_WRITE):
+        _write_batch(spark, planned[start : start + ITEMS_PER_WRITE], store, clock)
+    return written_overview(spark, store, specs)
+
+
+def written_overview(spark: SparkSession, store, specs: Sequence[ItemSpec]) -> DataFrame:
+    """The stored overview records of the given items, with their item and rule ids."""
     ids = item_frame(spark, specs).select("qt_hc", "rule_item_id", "rule_id")
     written = store.overview().where(F.col("qt_hc").isin([s.qt_hc for s in specs]))
     return written.join(ids, "qt_hc").select("rule_item_id", *written.columns, "rule_id")
@@ -266,11 +281,12 @@ def run_catalog(
     clock: RunClock | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Run every runnable rule over its own window in one write, as a nightly sweep.
+    """Run every runnable rule over its own window, as a nightly sweep.
 
-    Rules that fail preflight are reported and skipped; an item whose sample query
-    cannot be planned (for example it names a missing column) is reported as an error
-    and the other items still run. One row per item run, plus one per skipped rule:
+    Items are written in batches of ``ITEMS_PER_WRITE`` per job. Rules that fail
+    preflight are reported and skipped; an item whose sample query cannot be planned
+    (for example it names a missing column) or fails while running is reported as an
+    error, and the other items still run. One row per item run, plus one per skipped rule:
     ``rule_id``, ``rule_item_id``, ``qt_hc``, ``status``, ``problem``, ``qt_summary``.
     """
     clock = clock or RunClock.now()
@@ -278,6 +294,7 @@ def run_catalog(
     runnable = checks.where(F.col("runnable")).select("rule_id")
     specs = item_specs(catalog, clock, runnable)
     done = finished_items(store, [s.qt_hc for s in specs]) if resume else set()
+    report_schema = "rule_id long, rule_item_id long, qt_hc string, status string, problem string, qt_summary string"
     planned, errors = [], []
     for spec in specs:
         if spec.qt_hc in done:
@@ -287,27 +304,24 @@ def run_catalog(
         except (PySparkException, ValueError) as err:
             errors.append((int(spec.rule_id), int(spec.rule_item_id), spec.qt_hc, "error",
                            str(err).splitlines()[0][:500], None))
-    report_schema = "rule_id long, rule_item_id long, qt_hc string, status string, problem string, qt_summary string"
-    overviews = []
-    if planned or done:
-        ok = [s for s in specs if s.qt_hc in done] + [s for s, _ in planned]
-        try:
-            overviews.append(run_items(spark, ok, store, clock, resume, planned))
-        except PySparkException:
-            # One item failed while running: run the items one by one so the others still
-            # finish. Writes are idempotent per run id, so partial rows are replaced.
-            for spec, checked in planned:
-                try:
-                    overviews.append(run_items(spark, [spec], store, clock, False, [(spec, checked)]))
-                except PySparkException as err:
-                    errors.append((int(spec.rule_id), int(spec.rule_item_id), spec.qt_hc, "error",
-                                   str(err).splitlines()[0][:500], None))
-            finished = [s for s in specs if s.qt_hc in done]
-            if finished:
-                overviews.append(run_items(spark, finished, store, clock, True, []))
+    ok = [s for s in specs if s.qt_hc in done] + [s for s, _ in planned]
+    try:
+        run_items(spark, ok, store, clock, False, planned)
+    except PySparkException:
+        # An item failed while running: finish the rest one by one. Items whose overview
+        # exists are done; the others are rerun, replacing their partial detail records.
+        finished = finished_items(store, [s.qt_hc for s, _ in planned])
+        for spec, checked in planned:
+            if spec.qt_hc in finished:
+                continue
+            try:
+                run_items(spark, [spec], store, clock, False, [(spec, checked)])
+            except PySparkException as err:
+                errors.append((int(spec.rule_id), int(spec.rule_item_id), spec.qt_hc, "error",
+                               str(err).splitlines()[0][:500], None))
     parts = [spark.createDataFrame(errors, report_schema)]
-    for overview in overviews:
-        parts.append(overview.select(
+    if ok:
+        parts.append(written_overview(spark, store, ok).select(
             "rule_id", "rule_item_id", "qt_hc", F.lit("done").alias("status"),
             F.lit(None).cast("string").alias("problem"), "qt_summary"))
     skipped = checks.where(~F.col("runnable")).select(
