@@ -30,15 +30,6 @@ def is_fractional(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))
 
 
-def not_nan(col: Column) -> Column:
-    """False only for NaN; NULL stays NULL."""
-    return ~F.isnan(col)
-
-
-def column(name: str) -> Column:
-    return F.col(quote(name))
-
-
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it: at most ``max_rows`` rows.
 
