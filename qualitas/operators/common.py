@@ -19,7 +19,7 @@ def require_free(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"input already has column(s) {clash}; rename them before checking")
 
 
-def labelled(df: DataFrame, result: Column, extra: Iterable[str] = ()) -> DataFrame:
+def labelled(df: DataFrame, result: Column) -> DataFrame:
     """Append ``result`` and its ``basis`` after the sample (and helper) columns."""
     require_free(df, [RESULT, BASIS])
     out = df.withColumn(RESULT, result)

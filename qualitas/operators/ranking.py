@@ -8,10 +8,10 @@ rows to one task. Here the work is split instead:
    aggregation. The distinct keys are checkpointed once to the shared folder
    (``spark.checkpoint.dir``) and every later step reads them from there.
 2. One small aggregate counts the distinct keys. Up to ``ROWS_PER_BUCKET`` keys are
-   ranked by one running sum. Beyond that a second aggregate finds approximate cut
-   points of the leading sort column (at most ``MAX_BUCKETS - 1``), and keys are
-   bucketed by them (NULL keys first, NaN keys last), so buckets hold about the same
-   number of distinct keys.
+   ranked by one running sum. Beyond that, at most ``MAX_BUCKETS - 1`` cut points split
+   the keys into buckets of about the same number of distinct keys: approximate
+   quantiles of a single sort column, or cut tuples drawn from a bounded sample of a
+   composite key (so a leading value shared by many keys is split too).
 3. A running sum inside each bucket plus the total of all earlier buckets gives every
    key the number of rows that sort before it. The table of bucket totals has at most
    ``MAX_BUCKETS + 2`` rows per group, which bounds what is broadcast.
@@ -76,6 +76,83 @@ def order_surrogate(col: Column, dtype: T.DataType) -> Column | None:
     return None
 
 
+_SIMPLE = (T.NumericType, T.StringType, T.BooleanType, T.DateType, T.TimestampType,
+           T.TimestampNTZType, T.BinaryType)
+
+
+def _bucket_by_leading_column(keyed: DataFrame, first: str, buckets: int) -> tuple[DataFrame, int]:
+    """Buckets from approximate quantiles of the leading sort column.
+
+    NULL keys take bucket -1 and NaN keys the last bucket; Bucketizer finds the others
+    by binary search over the cut points.
+    """
+    sur = order_surrogate(F.col(quote(first)), keyed.schema[first].dataType)
+    with_sur = keyed.withColumn(_SUR, sur if sur is not None else F.lit(0.0))
+    probes = [k / buckets for k in range(1, buckets)]
+    is_regular = F.col(_SUR).isNotNull() & ~F.isnan(_SUR)
+    found = with_sur.agg(
+        F.percentile_approx(F.when(is_regular, F.col(_SUR)), probes, 10 * buckets + 10_000)
+    ).first()[0] or []
+    cuts = sorted({c for c in found if c is not None and not math.isinf(c)})
+    regular_bucket: Column = F.lit(0)
+    if cuts:
+        with_sur = Bucketizer(
+            splits=[-math.inf, *cuts, math.inf], inputCol=_SUR, outputCol="__b", handleInvalid="keep"
+        ).transform(with_sur)
+        regular_bucket = F.col("__b").cast("int")
+    bucketed = with_sur.withColumn(
+        _BUCKET,
+        F.when(F.col(_SUR).isNull(), F.lit(-1))
+        .when(F.isnan(_SUR), F.lit(NAN_BUCKET))
+        .otherwise(regular_bucket),
+    ).drop(_SUR, "__b")
+    return bucketed, len(cuts) + 1
+
+
+def _literal(value, dtype: T.DataType) -> Column:
+    """A literal of ``dtype``; zone-free timestamps go through their text form."""
+    if value is not None and isinstance(dtype, T.TimestampNTZType):
+        return F.lit(value.isoformat(sep=" ")).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def _bucket_by_sampled_keys(
+    keyed: DataFrame, order_cols: Sequence[str], keys: int, buckets: int
+) -> tuple[DataFrame, int]:
+    """Buckets from cut tuples of the whole composite key, so no leading value is hot.
+
+    About 20 keys per bucket are sampled (at most 40 per bucket are kept), sorted by
+    Spark in the key order and thinned to ``buckets - 1`` cut tuples. Each key then finds
+    its bucket by a binary search of struct comparisons, which order NULLs first and NaN
+    last like the sort itself.
+    """
+    fraction = min(1.0, 20.0 * buckets / max(keys, 1))
+    sample = (
+        keyed.sample(False, fraction, seed=17)
+        .select(*[quote(c) for c in order_cols])
+        .orderBy(*_ascending(order_cols))
+        .limit(40 * buckets)
+        .collect()
+    )
+    last = len(sample) - 1
+    picks = [tuple(sample[min(last, round(k * len(sample) / buckets))]) for k in range(1, buckets)] if sample else []
+    cuts = [p for i, p in enumerate(picks) if i == 0 or p != picks[i - 1]]
+    types = {c: keyed.schema[c].dataType for c in order_cols}
+    key = F.struct(*[F.col(quote(c)).alias(c) for c in order_cols])
+    literals = [
+        F.struct(*[_literal(v, types[c]).alias(c) for c, v in zip(order_cols, cut)]) for cut in cuts
+    ]
+
+    def search(lo: int, hi: int) -> Column:
+        # Buckets lo..hi; cuts[m] separates bucket m from bucket m + 1.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key < literals[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return keyed.withColumn(_BUCKET, search(0, len(cuts))), len(cuts) + 1
+
+
 def _ascending(cols: Sequence[str]) -> list[Column]:
     return [F.col(quote(c)).asc_nulls_first() for c in cols]
 
@@ -118,31 +195,12 @@ def order_offsets(
         )
         return out, OffsetStats(keys, rows, max_weight, 1)
 
-    first = order_cols[0]
-    sur = order_surrogate(F.col(quote(first)), keyed.schema[first].dataType)
-    with_sur = keyed.withColumn(_SUR, sur if sur is not None else F.lit(0.0))
     buckets = min(MAX_BUCKETS, math.ceil(keys / ROWS_PER_BUCKET))
-    probes = [k / buckets for k in range(1, buckets)]
-    is_regular = F.col(_SUR).isNotNull() & ~F.isnan(_SUR)
-    found = with_sur.agg(
-        F.percentile_approx(F.when(is_regular, F.col(_SUR)), probes, 10 * buckets + 10_000)
-    ).first()[0] or []
-    cuts = sorted({c for c in found if c is not None and not math.isinf(c)})
-    stats = OffsetStats(keys, rows, max_weight, len(cuts) + 1)
-
-    regular_bucket: Column = F.lit(0)
-    if cuts:
-        splits = [-math.inf, *cuts, math.inf]
-        with_sur = Bucketizer(
-            splits=splits, inputCol=_SUR, outputCol="__b", handleInvalid="keep"
-        ).transform(with_sur)
-        regular_bucket = F.col("__b").cast("int")
-    bucketed = with_sur.withColumn(
-        _BUCKET,
-        F.when(F.col(_SUR).isNull(), F.lit(-1))
-        .when(F.isnan(_SUR), F.lit(NAN_BUCKET))
-        .otherwise(regular_bucket),
-    ).drop(_SUR, "__b")
+    if len(order_cols) > 1 and all(isinstance(keyed.schema[c].dataType, _SIMPLE) for c in order_cols):
+        bucketed, count = _bucket_by_sampled_keys(keyed, order_cols, keys, buckets)
+    else:
+        bucketed, count = _bucket_by_leading_column(keyed, order_cols[0], buckets)
+    stats = OffsetStats(keys, rows, max_weight, count)
 
     within = (
         Window.partitionBy(*groups, _BUCKET)

@@ -118,3 +118,22 @@ def test_reconcile_by_period(spark):
     right = spark.createDataFrame([("d1", 1, NAN), ("d2", 3, None), ("d2", 4, 1.0)], "p string, k int, v double")
     out = {r.p: tuple(r)[1:] for r in reconcile_by_period(left, right, "p", ["k", "v"]).collect()}
     assert out == {"d1": (1, 1, 0, "fail"), "d2": (1, 0, 1, "fail")}
+
+
+def test_composite_keys_with_a_hot_leading_value(spark, small_buckets):
+    rng = random.Random(23)
+    # Half the rows share the leading value, so only the second column can split them.
+    rows = [("hot" if rng.random() < 0.5 else rng.choice(["a", "b", None]), rng.choice([None, NAN, 1.0, 2.5]),
+             __import__("datetime").datetime(2024, 3, 10, rng.randint(0, 23))) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, v double, t timestamp_ntz")
+    out = distinct_with_positions(df, ["g", "v", "t"]).collect()
+    assert sorted(p for r in out for p in r.rn) == list(range(1, len(rows) + 1))
+
+    def order(t):
+        g, v, ts = t
+        return (g is not None, (g or "").encode(), sort_key(v), ts)
+
+    ordered = sorted(rows, key=order)
+    for r in out:
+        want = tuple(canon(x) for x in (r.g, r.v, r.t))
+        assert all(tuple(canon(x) for x in ordered[p - 1]) == want for p in r.rn)
