@@ -103,18 +103,20 @@ def start_hour_presence(
     stream: DataFrame, out_path: str, checkpoint: str, column: str = "hr",
     available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
-    """Record each hour key the first time a row carries it (state: hours seen so far)."""
+    """Keep a running row count per hour key; each epoch emits the hours it touched.
+
+    Counting rather than de-duplicating lets every task pre-aggregate its rows before
+    the shuffle, so an hour holding a third of a batch is not sent to one task.
+    """
     hours = stream.select(F.col(column).alias("period")).where(F.col("period").isNotNull())
-    writer = (
-        hours.dropDuplicates(["period"]).writeStream.format("parquet")
-        .option("path", out_path).outputMode("append")
-    )
+    counts = hours.groupBy("period").agg(F.count(F.lit(1)).alias("rows"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(out_path))
     return _start(writer, checkpoint, available_now, interval)
 
 
 def read_missing_hours(spark: SparkSession, out_path: str, window: KeyWindow) -> DataFrame:
     """Every hour of the window with tag and present/missing, from the recorded hours."""
-    seen = spark.read.parquet(out_path)
+    seen = spark.read.parquet(out_path).select("period")
     return missing_periods(seen, "period", window).select("period", "tag", "result")
 
 
