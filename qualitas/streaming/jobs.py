@@ -168,10 +168,15 @@ def start_reconciliation_rows(
     names: Sequence[str] = ("flow", "mirror"), columns: Sequence[str] = COMPARED,
     available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each side's distinct rows per day: the first arrival of a row is recorded."""
+    """Keep each side's distinct rows per day, with their copy counts, across batches.
+
+    Rows are counted per (day, row, side) rather than de-duplicated, so copies of one row
+    are pre-aggregated by every task before the shuffle; each epoch emits the rows it
+    touched.
+    """
     both = _side_rows(left, names[0], columns).unionByName(_side_rows(right, names[1], columns))
-    distinct = both.dropDuplicates(["period", *columns, "side"])
-    writer = distinct.writeStream.format("parquet").option("path", out_path).outputMode("append")
+    counts = both.groupBy("period", *columns, "side").agg(F.count(F.lit(1)).alias("copies"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(out_path))
     return _start(writer, checkpoint, available_now, interval)
 
 
@@ -180,7 +185,7 @@ def read_reconciliation(
     columns: Sequence[str] = COMPARED,
 ) -> DataFrame:
     """Per day: distinct rows on both sides and on one side only, with a verdict."""
-    rows = spark.read.parquet(out_path)
+    rows = spark.read.parquet(out_path).select("period", *columns, "side")
     left = rows.where(F.col("side") == names[0]).drop("side")
     right = rows.where(F.col("side") == names[1]).drop("side")
     return reconcile_by_period(left, right, "period", list(columns), names)
