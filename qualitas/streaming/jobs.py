@@ -42,12 +42,13 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str | None) -
 
 
 def _epoch_writer(out_path: str):
-    """foreachBatch function writing each epoch to its own folder, replaced on replay."""
+    """foreachBatch function writing each epoch to its own folder, replaced on replay.
+
+    Readers see the epoch as the partition column ``epoch``.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out_path.rstrip('/')}/epoch={epoch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/epoch={epoch_id}")
 
     return write
 
