@@ -60,7 +60,7 @@ def bound_columns(
             raise ValueError(f"input already has a column named {name!r}")
     packed = df.select(
         F.struct(*[F.col(quote(c)) for c in df.columns]).alias(_ROW),
-        F.col(quote(driving)).cast("double").alias("x"),
+        F.col(quote(driving)).try_cast("double").alias("x"),
     )
     evaluated = packed.select(
         _ROW,

@@ -50,7 +50,7 @@ def range_constant(
     lo, hi = F.lit(float(lower)), F.lit(float(upper))
     passed = F.lit(True)
     for name in columns:
-        value = F.col(quote(name)).cast("double")
+        value = F.col(quote(name)).try_cast("double")
         if null_as is not None:
             value = F.coalesce(value, F.lit(float(null_as)))
         passed = passed & _inside(value, lo, hi)
@@ -70,10 +70,10 @@ def range_expression(
     bounded = bound_columns(df, driving, lower, upper, _LO, _HI)
     x = F.col(quote(driving))
     lo, hi = F.col(_LO), F.col(_HI)
-    value = F.col(quote(checked)).cast("double")
+    value = F.col(quote(checked)).try_cast("double")
     result = (
         F.when(x.isNull() | lo.isNull() | hi.isNull(), F.lit(None).cast("string"))
-        .when(_inside(value, lo, hi) & ~F.isnan(x.cast("double")), IN_RANGE)
+        .when(_inside(value, lo, hi) & ~F.isnan(x.try_cast("double")), IN_RANGE)
         .otherwise(OUT_OF_RANGE)
     )
     return labelled(bounded, result).drop(_LO, _HI)
@@ -100,7 +100,7 @@ def range_fluctuation(
     pairs = rank_align(current, prior, column, x, group_cols, rank_col)
     bounded = bound_columns(pairs, x, lower, upper, _LO, _HI)
     lo, hi = F.col(_LO), F.col(_HI)
-    value = F.col(quote(column)).cast("double")
+    value = F.col(quote(column)).try_cast("double")
     result = (
         F.when(F.col(x).isNull() | lo.isNull() | hi.isNull(), F.lit(None).cast("string"))
         .when(_inside(value, lo, hi) & ~F.isnan(F.col(x)), IN_RANGE)

@@ -66,3 +66,9 @@ def test_fluctuation_pairs_by_rank(spark):
         (11.0, "in_range"), (30.0, "out_of_range"), (31.0, "in_range"), (50.0, None)]
     swapped = rows_by(range_fluctuation(prior, current, "v", "y>=x*0.8", "y<=x*1.2"), "rn")
     assert swapped[4].v is None and swapped[4].result == "out_of_range"
+
+
+def test_text_values_that_are_not_numbers_fail_instead_of_aborting(spark):
+    df = spark.createDataFrame([(1, "5"), (2, "abc"), (3, None)], "id int, v string")
+    out = {r.id: r.result for r in range_constant(df, ["v"], 0.0, 10.0).collect()}
+    assert out == {1: "in_range", 2: "out_of_range", 3: "out_of_range"}
