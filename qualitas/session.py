@@ -1,4 +1,4 @@
-"""Where jobs keep files they write for themselves (results, stream checkpoints).
+"""Where jobs keep files they write for themselves (results, checkpoints, stream state).
 
 On a cluster this is the shared folder named by ``spark.checkpoint.dir``; it is read
 from the session and never invented. Only a local-mode session without that setting
@@ -13,13 +13,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    try:
+        return spark.sparkContext
+    except Exception:  # sessions without a local SparkContext, such as Spark Connect
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local folder only in local mode."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    current = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if current:
+        if sc and not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    master = sc.master if sc else spark.conf.get("spark.master", "")
+    if sc is None or not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="qualitas-")
     sc.setCheckpointDir(folder)
