@@ -20,12 +20,15 @@ _KEY = "__key"
 NUM = "num"
 
 
-def with_group_count(df: DataFrame, key: Column, num: str = NUM) -> DataFrame:
-    """Append ``num``: how many rows share this row's ``key`` (NULL equals NULL)."""
-    require_free(df, [num, _KEY])
-    keyed = df.withColumn(_KEY, key)
-    counts = keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias(num)).withColumnRenamed(_KEY, "__k2")
-    joined = keyed.join(counts, keyed[_KEY].eqNullSafe(counts["__k2"]), "inner")
+def with_group_count(df: DataFrame, keys: Sequence[Column], num: str = NUM) -> DataFrame:
+    """Append ``num``: how many rows share this row's key values (NULL equals NULL)."""
+    names = [f"{_KEY}{i}" for i in range(len(keys))]
+    require_free(df, [num, *names])
+    keyed = df.select("*", *[k.alias(n) for k, n in zip(keys, names)])
+    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias(num))
+    counts = counts.select(*[F.col(n).alias(f"{n}_") for n in names], num)
+    cond = [keyed[n].eqNullSafe(counts[f"{n}_"]) for n in names]
+    joined = keyed.join(counts, cond, "inner")
     return joined.select(*[keyed[quote(c)] for c in df.columns], counts[num])
 
 
@@ -39,19 +42,20 @@ def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     Rows are compared column by column, NULL equal to NULL and NaN equal to NaN.
     """
     cols = list(columns or df.columns)
-    key = F.struct(*[comparable(df, c).alias(c) for c in cols])
-    return _flag(with_group_count(df, key))
+    return _flag(with_group_count(df, [comparable(df, c) for c in cols]))
 
 
-def key_struct(df: DataFrame, keys: str | Sequence[str]) -> Column:
-    """A struct of key expressions; a string is a comma-separated SQL expression list."""
+def key_columns(df: DataFrame, keys: str | Sequence[str]) -> list[Column]:
+    """Key columns; a string is a comma-separated SQL expression list, parsed by Spark."""
     if isinstance(keys, str):
         if not keys.strip():
             raise ValueError("duplicate-key check needs at least one key expression")
-        expr = F.expr(f"struct({keys})")
-        df.select(expr)  # resolve now so a bad key fails before any job runs
-        return expr
-    return F.struct(*[comparable(df, k).alias(k) for k in keys])
+        packed = F.expr(f"struct({keys})")
+        fields = df.select(packed.alias("__keys")).schema["__keys"].dataType.fieldNames()
+        if len(set(fields)) == len(fields):
+            return [packed.getField(f) for f in fields]
+        return [packed]
+    return [comparable(df, k) for k in keys]
 
 
 def duplicate_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -60,7 +64,7 @@ def duplicate_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     ``keys`` may be column names or SQL expressions (``"merchant_id, dt"``,
     ``"lower(trim(currency))"``); NULL keys equal each other.
     """
-    return _flag(with_group_count(df, key_struct(df, keys)))
+    return _flag(with_group_count(df, key_columns(df, keys)))
 
 
 def duplicate_key_groups(
