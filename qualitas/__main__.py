@@ -32,7 +32,9 @@ def main(argv: list[str] | None = None) -> int:
         cmd.add_argument("--table", action="append", default=[], help="extra table name to register")
         if name != "validate":
             cmd.add_argument("--results", required=True, help="folder of the result tables")
-            cmd.add_argument("--run-time", help="fixed run time, e.g. 2024-01-15T00:00:00Z (resumes that run)")
+            cmd.add_argument(
+                "--run-time", help="fixed run time, e.g. 2024-01-15T00:00:00Z (resumes that run)"
+            )
             cmd.add_argument("--resume", action="store_true", help="skip items already finished in this run")
         if name == "run-rule":
             cmd.add_argument("--rule", required=True, help="exact rule name")

@@ -155,5 +155,6 @@ def calendar_spine(spark: SparkSession, window: Window, column: str = "period")
         start = F.to_date(F.lit(window.start[:8]), "yyyyMMdd")
         hours = F.col("id") + F.lit(int(window.start[8:10]))
         day = F.date_add(start, F.floor(hours / F.lit(24)).cast("int"))
-        key = F.concat(F.date_format(day, "yyyyMMdd"), F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0"))
+        hour = F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0")
+        key = F.concat(F.date_format(day, "yyyyMMdd"), hour)
     return ids.select(key.alias(column))

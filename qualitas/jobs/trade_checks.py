@@ -34,7 +34,8 @@ def _feed(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
 
 def trade_amount_fee_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amount and fee of every trade must lie in [0, 50000]."""
-    return range_constant(_feed(spark, base_dir, "trade_id", "amount", "fee"), ["amount", "fee"], *AMOUNT_LIMITS)
+    feed = _feed(spark, base_dir, "trade_id", "amount", "fee")
+    return range_constant(feed, ["amount", "fee"], *AMOUNT_LIMITS)
 
 
 def trade_fee_within_amount_bounds(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -135,7 +135,11 @@ def _bucket_by_sampled_keys(
         .collect()
     )
     last = len(sample) - 1
-    picks = [tuple(sample[min(last, round(k * len(sample) / buckets))]) for k in range(1, buckets)] if sample else []
+    picks = (
+        [tuple(sample[min(last, round(k * len(sample) / buckets))]) for k in range(1, buckets)]
+        if sample
+        else []
+    )
     cuts = [p for i, p in enumerate(picks) if i == 0 or p != picks[i - 1]]
     types = {c: keyed.schema[c].dataType for c in order_cols}
     key = F.struct(*[F.col(quote(c)).alias(c) for c in order_cols])

@@ -294,7 +294,9 @@ def run_catalog(
     runnable = checks.where(F.col("runnable")).select("rule_id")
     specs = item_specs(catalog, clock, runnable)
     done = finished_items(store, [s.qt_hc for s in specs]) if resume else set()
-    report_schema = "rule_id long, rule_item_id long, qt_hc string, status string, problem string, qt_summary string"
+    report_schema = (
+        "rule_id long, rule_item_id long, qt_hc string, status string, problem string, qt_summary string"
+    )
     planned, errors = [], []
     for spec in specs:
         if spec.qt_hc in done:

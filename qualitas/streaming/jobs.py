@@ -69,7 +69,8 @@ def start_row_checks(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append labelled rows to a Parquet detail table, batch by batch (stateless)."""
-    writer = label_trades(stream).writeStream.format("parquet").option("path", detail_path).outputMode("append")
+    labelled = label_trades(stream)
+    writer = labelled.writeStream.format("parquet").option("path", detail_path).outputMode("append")
     return _start(writer, checkpoint, available_now, interval)
 
 
