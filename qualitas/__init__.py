@@ -25,8 +25,17 @@ from qualitas.operators import (
     reconcile_by_period,
 )
 from qualitas.plans.assessment import assessment_by, overall_assessment
+from qualitas.plans.records import RunClock
+from qualitas.plans.runner import RuleRejected, run_catalog, run_rule
+from qualitas.plans.stores import JdbcResultStore, ParquetResultStore
+from qualitas.sources.catalog import RuleCatalog
 
 __all__ = [
+    "JdbcResultStore",
+    "ParquetResultStore",
+    "RuleCatalog",
+    "RuleRejected",
+    "RunClock",
     "assessment_by",
     "dataset_compare",
     "distinct_with_positions",
@@ -44,4 +53,6 @@ __all__ = [
     "range_fluctuation",
     "rank_align",
     "reconcile_by_period",
+    "run_catalog",
+    "run_rule",
 ]
