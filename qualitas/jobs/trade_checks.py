@@ -25,7 +25,7 @@ from qualitas.sources.warehouse import MERCHANT_PROFILE, TRADE_FLOW, load_table
 AMOUNT_LIMITS = (0.0, 50000.0)
 FEE_FORMULAS = ("y>=x*0.001", "y<=x*0.01")
 # A merchant master small enough to ship to every task; larger masters are joined by shuffle.
-MERCHANT_BROADCAST_ROWS = 5_000_000
+MERCHANT_BROADCAST_ROWS = 1_000_000
 
 
 def _feed(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
