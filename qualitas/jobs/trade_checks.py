@@ -133,3 +133,19 @@ def trade_load_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = _feed(spark, base_dir, "trade_id", "trade_time", "load_time")
     hours = F.expr("timestampdiff(MICROSECOND, trade_time, load_time)") / F.lit(3.6e9)
     return range_constant(feed.withColumn("lateness_hours", hours), ["lateness_hours"], 0.0, LATE_LOAD_HOURS)
+
+
+def trade_code_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Currency and channel spellings that collide once case and outer spaces are ignored.
+
+    Each distinct spelling of each column is checked for duplicate keys on
+    ``lower(trim(spelling))``: ``num`` is the number of spellings of that code, and a
+    spelling is ``duplicate`` when another spelling means the same code.
+    """
+    feed = load_table(spark, base_dir, TRADE_FLOW)
+    spellings = (
+        feed.select(F.lit("currency").alias("column_name"), F.col("currency").alias("spelling"))
+        .unionByName(feed.select(F.lit("channel").alias("column_name"), F.col("channel").alias("spelling")))
+        .distinct()
+    )
+    return duplicate_keys(spellings, "column_name, lower(trim(spelling))")
