@@ -32,6 +32,7 @@ from qualitas.operators.periods import missing_periods
 from qualitas.operators.range import range_constant, range_expression, range_fluctuation
 from qualitas.plans.assessment import assessment_columns, verdict
 from qualitas.plans.records import RunClock, detail_records, overview_records, run_stamp
+from qualitas.plans.stores import ResultStore
 from qualitas.sources.catalog import RuleCatalog, rule_preflight, rule_window, validated_items
 from qualitas.sources.sample import prior_window_sample, uses_window, windowed_sample
 
@@ -187,7 +188,7 @@ def item_frame(spark: SparkSession, specs: Sequence[ItemSpec]) -> DataFrame:
     return spark.createDataFrame(rows, _META_SCHEMA)
 
 
-def finished_items(store, hcs: Iterable[str]) -> set[str]:
+def finished_items(store: ResultStore, hcs: Iterable[str]) -> set[str]:
     """Run ids that already have an overview record (those items are done)."""
     ids = list(hcs)
     if not ids:
@@ -201,7 +202,10 @@ ITEMS_PER_WRITE = 16
 
 
 def _write_batch(
-    spark: SparkSession, planned: Sequence[tuple[ItemSpec, DataFrame]], store, clock: RunClock
+    spark: SparkSession,
+    planned: Sequence[tuple[ItemSpec, DataFrame]],
+    store: ResultStore,
+    clock: RunClock,
 ) -> None:
     """Details of several items in one job, then their verdicts and overview records."""
     details = reduce(
@@ -222,7 +226,7 @@ def _write_batch(
 def run_items(
     spark: SparkSession,
     specs: Sequence[ItemSpec],
-    store,
+    store: ResultStore,
     clock: RunClock,
     resume: bool = False,
     planned: Sequence[tuple[ItemSpec, DataFrame]] | None = None,
@@ -240,7 +244,7 @@ def run_items(
     return written_overview(spark, store, specs)
 
 
-def written_overview(spark: SparkSession, store, specs: Sequence[ItemSpec]) -> DataFrame:
+def written_overview(spark: SparkSession, store: ResultStore, specs: Sequence[ItemSpec]) -> DataFrame:
     """The stored overview records of the given items, with their item and rule ids."""
     ids = item_frame(spark, specs).select("qt_hc", "rule_item_id", "rule_id")
     written = store.overview().where(F.col("qt_hc").isin([s.qt_hc for s in specs]))
@@ -255,7 +259,7 @@ def run_rule(
     spark: SparkSession,
     catalog: RuleCatalog,
     rule_name: str,
-    store,
+    store: ResultStore,
     clock: RunClock | None = None,
     resume: bool = False,
 ) -> DataFrame:
@@ -277,7 +281,7 @@ def run_rule(
 def run_catalog(
     spark: SparkSession,
     catalog: RuleCatalog,
-    store,
+    store: ResultStore,
     clock: RunClock | None = None,
     resume: bool = False,
 ) -> DataFrame:
