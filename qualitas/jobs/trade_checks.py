@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitas.functions.dates import normalize_date_key
+from qualitas.functions.dates import normalize_date_key, shift_key
 from qualitas.functions.formulas import bound_columns
 from qualitas.functions.packing import sample_json
 from qualitas.operators.common import sized_broadcast
 from qualitas.operators.duplicates import duplicate_key_groups, duplicate_keys, duplicate_rows
 from qualitas.operators.nulls import null_check, null_profile
 from qualitas.operators.outliers import outlier_iqr
-from qualitas.operators.range import range_constant, range_expression
+from qualitas.operators.range import range_constant, range_expression, range_fluctuation
 from qualitas.operators.ranking import distinct_with_positions
 from qualitas.plans.assessment import assessment_by, overall_assessment
 from qualitas.sources.warehouse import MERCHANT_PROFILE, TRADE_FLOW, load_table
@@ -149,3 +149,20 @@ def trade_code_spelling_variants(spark: SparkSession, base_dir: str) -> DataFram
         .distinct()
     )
     return duplicate_keys(spellings, "column_name, lower(trim(spelling))")
+
+
+FLUCTUATION_HOUR = "2024030110"
+AMOUNT_SWING = ("y>=x*0.8", "y<=x*1.2")
+
+
+def trade_amount_fluctuation_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Amounts loaded in one hour against the same-ranked amounts of the hour before.
+
+    The earlier hour is the calendar hour before (``2024030110`` becomes ``2024030109``);
+    bounds are 0.8x to 1.2x of the earlier value.
+    """
+    prior_hour = shift_key(FLUCTUATION_HOUR, -1)
+    feed = _feed(spark, base_dir, "hr", "amount")
+    current = feed.where(F.col("hr") == FLUCTUATION_HOUR).select("amount")
+    prior = feed.where(F.col("hr") == prior_hour).select("amount")
+    return range_fluctuation(current, prior, "amount", *AMOUNT_SWING)
