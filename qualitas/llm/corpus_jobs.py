@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitas.llm import mixing, quality, secret_scan, sharding, surrogates, url_filter
+from qualitas.llm import decontamination, mixing, quality, repeats, secret_scan, sharding, similarity_join, surrogates, toxicity, url_filter
 from qualitas.llm.text import whole_text
 from qualitas.session import scratch_path, shared_dir
 from qualitas.sources.warehouse import load_table
@@ -50,3 +50,32 @@ def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     return surrogates.with_surrogates(load_table(spark, base_dir, "documents"), key).select("doc_id", "text", "n_entities")
+
+
+def document_test_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and how much of them."""
+    docs, tests = load_table(spark, base_dir, "documents"), load_table(spark, base_dir, "benchmark")
+    found = decontamination.find_test_texts(docs, tests, keep=["doc_id"])
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return found.select(
+        "document.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near duplicates among all documents."""
+    return similarity_join.near_duplicates(load_table(spark, base_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the table of labels."""
+    docs, labels = load_table(spark, base_dir, "documents"), load_table(spark, base_dir, "labels")
+    return toxicity.toxicity_scores(docs, labels)
+
+
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages that repeat in the corpus."""
+    cut = repeats.without_repeats(load_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
