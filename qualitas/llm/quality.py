@@ -21,7 +21,7 @@ from qualitas.session import shared_dir
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-ITERATIONS = 20
+ITERATIONS = 10
 
 
 def with_measures(df: DataFrame, text: Column) -> DataFrame:
@@ -144,4 +144,7 @@ def good_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     rows = packed(docs)
     measured = with_measures(rows, whole_text("document.text"))
     model = fit_votes(measured)
-    return unpacked(judged(measured, model, threshold).filter("kept"))
+    # A filter on measures would be pushed below them, with every measure written out inside it once
+    # per use. Spark moves no filter below a row number, so the measures are worked out once.
+    numbered = measured.withColumn("number_", F.monotonically_increasing_id())
+    return unpacked(judged(numbered, model, threshold).filter("kept and number_ >= 0"))
