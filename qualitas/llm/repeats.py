@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualitas.llm.shingles import ODD, mixed
+from qualitas.llm.row_filter import by_key
 from qualitas.llm.run_index import RunIndex
-from qualitas.session import scratch_path
+from qualitas.session import scratch_path, shared_dir
 
 LENGTH = 200
 ANCHOR = 32
@@ -145,10 +146,12 @@ def _split(segments: DataFrame, width: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, max_segments: int = MAX_SEGMENTS) -> DataFrame:
     """Per ``row`` (hash of id and text) with repeats: ``runs`` of bytes to remove, in any order."""
     spark = docs.sparkSession
+    shared_dir(spark)
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").filter(F.octet_length("text") >= LENGTH)
     listed = texts.mapInArrow(_list_anchors, "row bigint, anchor bigint")
     repeated = listed.groupBy("anchor").count().filter("count > 1").select("anchor")
-    wanted = listed.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+    wanted = listed.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
+    texts, _ = by_key(texts, wanted, "row")
     pieces = "key bigint, row bigint, first int, reach int, segment binary"
     segments = texts.join(wanted, "row").mapInArrow(_cut_segments, pieces)
 
@@ -178,7 +181,7 @@ def repeated_runs(docs: DataFrame, max_segments: int = MAX_SEGMENTS) -> DataFram
     runs = found[0]
     for more in found[1:]:
         runs = runs.unionByName(more)
-    return runs.groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    return runs.groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs")).checkpoint()
 
 
 def without_repeats(docs: DataFrame, max_segments: int = MAX_SEGMENTS) -> DataFrame:
@@ -201,6 +204,8 @@ def without_repeats(docs: DataFrame, max_segments: int = MAX_SEGMENTS) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["doc_id", "n_bytes", "kept", "spans"])
 
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text").join(repeated_runs(docs, max_segments), "row", "left")
+    runs = repeated_runs(docs, max_segments)
+    touched, whole = by_key(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text"), runs, "row")
+    rows = touched.join(runs, "row", "left").unionByName(whole.withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType)))
     schema = docs.select("doc_id").schema.simpleString()[7:-1] + ", n_bytes bigint, kept binary, spans array<struct<start:int,end:int>>"
     return rows.mapInArrow(cut, schema)
