@@ -7,7 +7,7 @@ have equal anchors. The windows around one anchor make a segment, and segments w
 once are dropped. The others meet by anchor in run-compressed indexes (:mod:`run_index`), which
 mark the windows that repeat.
 
-Equal segments enter an index at most twice, which is enough to see that they repeat. An anchor
+Equal segments enter an index once, with their number of copies. An anchor
 with very many different segments is split: its windows are divided by their distance to the anchor,
 and each part is keyed by the bytes that all its windows share, until the parts are small.
 
@@ -31,7 +31,7 @@ from qualitas.session import scratch_path, shared_dir
 LENGTH = 200
 ANCHOR = 32
 #: Bytes of segments in one index.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 19
 #: Different segments of one anchor beyond which it is split.
 MAX_SEGMENTS = 20_000
 #: Longest stretch of text hashed at once.
@@ -105,16 +105,16 @@ def _index(part: pa.Table) -> pa.Table:
     """Mark the repeated windows of one part of the segments; keys stay together."""
     part = part.take(pa.compute.sort_indices(part, sort_keys=[("key", "ascending")]))
     keys, strings, copies = part.column("key").to_numpy(), part.column("segment").to_pylist(), part.column("copies").to_pylist()
-    starts: list[list[int]] = []
+    starts: list[list[int] | range] = []
     at = 0
     while at < len(keys):
         stop, size = at, 0
         while stop < len(keys) and (size < INDEX_BYTES or keys[stop] == keys[stop - 1]):
             size += len(strings[stop])
             stop += 1
-        # The second copies stand after all first ones, so that results line up.
-        again = [s for s, n in zip(strings[at:stop], copies[at:stop]) if n > 1]
-        starts.extend(s.tolist() for s in RunIndex(strings[at:stop] + again).repeated_starts(LENGTH)[:stop - at])
+        # A segment with copies repeats as a whole; in the index one of them is enough for the others.
+        found = RunIndex(strings[at:stop]).repeated_starts(LENGTH)
+        starts.extend(range(len(s) - LENGTH + 1) if n > 1 else f.tolist() for s, n, f in zip(strings[at:stop], copies[at:stop], found))
         at = stop
     runs = []
     for s in starts:

@@ -28,7 +28,9 @@ class RunIndex:
         self.owner = np.repeat(np.arange(len(strings)), self.lengths)
         self.left = np.repeat(self.starts + self.lengths, self.lengths) - np.arange(self.size)
         order = self._sorted_suffixes()
-        before = np.where(np.isin(order, self.starts, assume_unique=True), -1 - self.owner[order], symbols[order - 1])
+        first = np.zeros(self.size, bool)
+        first[self.starts] = True
+        before = np.where(first[order], -1 - self.owner[order], symbols[order - 1])
         ends = np.flatnonzero(before[1:] != before[:-1]) + 1
         upper, lower = order[ends - 1], order[ends]
         matched = self._matched(upper, lower)
@@ -45,17 +47,16 @@ class RunIndex:
         for k in range(PACKED):
             key = (key << 9) | np.where(self.left > k, padded[k:k + self.size], 0)
         self.levels, length = [], PACKED
-        # Suffixes shorter than the key hold their string's end: they differ by string.
-        short = self.left <= PACKED
         while True:
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             ranked = key[order]
-            new = np.concatenate([[True], (ranked[1:] != ranked[:-1]) | (short[order[1:]] if length == PACKED else False)])
+            new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
             rank = np.empty(self.size, np.int64)
             rank[order] = np.cumsum(new) - 1
             self.levels.append((length, rank.astype(np.int32)))
             if new.all():
                 return order
+            # A suffix that ends before its second half is placed by its string instead.
             after = np.minimum(np.arange(self.size) + length, self.size - 1)
             key = rank * (self.size + len(self.lengths)) + np.where(self.left > length, rank[after] + len(self.lengths), self.owner)
             length *= 2
@@ -65,7 +66,7 @@ class RunIndex:
         total = np.zeros(len(a), np.int64)
         for length, rank in reversed(self.levels):
             x, y = np.minimum(a + total, self.size - 1), np.minimum(b + total, self.size - 1)
-            total += np.where(rank[x] == rank[y], length, 0)
+            total += np.where((rank[x] == rank[y]) & (self.left[x] > length), length, 0)
         going = np.ones(len(a), bool)
         for _ in range(PACKED):
             x, y = np.minimum(a + total, self.size - 1), np.minimum(b + total, self.size - 1)

@@ -48,10 +48,10 @@ def _byte(digest: Column, i: Column) -> Column:
 def _redrawn(text: Column, digest: Column) -> Column:
     """Each letter and digit replaced within its class by the keyed digest."""
     def one(c: Column, i: Column) -> Column:
-        out = None
+        out = F.when(c == "", c)  # every text contains the empty one, which splitting an empty text gives
         for letters in CLASSES:
             pick = F.substring(F.lit(letters), _byte(digest, i) % len(letters) + 1, F.lit(1))
-            out = F.when(F.lit(letters).contains(c), pick) if out is None else out.when(F.lit(letters).contains(c), pick)
+            out = out.when(F.lit(letters).contains(c), pick)
         return out.otherwise(c)
 
     return F.array_join(F.transform(F.split(text, ""), one), "")
