@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from qualitas.plans.records import RunClock
 from qualitas.plans.runner import RuleRejected, run_catalog, run_rule
@@ -23,6 +23,13 @@ from qualitas.sources.catalog import RuleCatalog, rule_preflight, validate_rule_
 from qualitas.sources.warehouse import WAREHOUSE_TABLES, register_tables
 
 
+def _print_rows(df: DataFrame) -> None:
+    """Every row as tab-separated text under a header; the driver holds one partition at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("" if v is None else str(v) for v in row))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="qualitas", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,8 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"qualitas {args.command}").getOrCreate()
     catalog = RuleCatalog.from_parquet(spark, args.tables)
     if args.command == "validate":
-        validate_rule_catalog(catalog).where("not valid").orderBy("rule_item_id").show(1000, truncate=False)
-        rule_preflight(catalog).where("not runnable").orderBy("rule_id").show(1000, truncate=False)
+        _print_rows(validate_rule_catalog(catalog).where("not valid").orderBy("rule_item_id"))
+        _print_rows(rule_preflight(catalog).where("not runnable").orderBy("rule_id"))
         return 0
     register_tables(spark, args.tables, [*WAREHOUSE_TABLES, *args.table])
     store = ParquetResultStore(spark, args.results)
@@ -57,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
             return 2
     else:
         overview = run_catalog(spark, catalog, store, clock, resume=args.resume)
-    overview.show(1000, truncate=False)
+    _print_rows(overview)
     return 0
 
 

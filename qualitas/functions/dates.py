@@ -34,14 +34,14 @@ def day_key_is_valid(key: Column) -> Column:
     """True for eight digits that name a real calendar day."""
     day = _to_day(key)
     return F.coalesce(
-        key.rlike(r"^[0-9]{8}$") & (F.date_format(day, "yyyyMMdd") == key), F.lit(False)
+        key.rlike(r"^[0-9]{8}\z") & (F.date_format(day, "yyyyMMdd") == key), F.lit(False)
     )
 
 
 def hour_key_is_valid(key: Column) -> Column:
     """True for ten digits: a real calendar day followed by an hour 00 to 23."""
     return F.coalesce(
-        key.rlike(r"^[0-9]{10}$")
+        key.rlike(r"^[0-9]{10}\z")
         & day_key_is_valid(F.substring(key, 1, 8))
         & (F.substring(key, 9, 2).cast("int") <= 23),
         F.lit(False),

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PREFIX = re.compile(r"^\s*y\s*(>=|<=)\s*")
-# The shape a formula must have: optional 'y>=' or 'y<=', then terms joined by + - * / %.
-# A term is x, a number, a function call or a parenthesized group (one level deep).
-# Anything this shape lets through but Spark cannot parse is rejected when planned.
-_NUMBER = r"\d+(\.\d*)?([eE][+-]?\d+)?"
-_TERM = r"[+-]?\s*(x|" + _NUMBER + r"|[A-Za-z_]\w*\s*\([^()]*\)|\([^()]*\))"
-FORMULA_PATTERN = r"^\s*(y\s*(>=|<=)\s*)?" + _TERM + r"(\s*[-+*/%]\s*" + _TERM + r")*\s*$"
+# A formula joins terms by + - * / %. A term is x, a number, a bracket or a function call. Brackets
+# and calls whose insides are flat stand for a term, so they are replaced by x from the inside out.
+# What this lets through but Spark cannot resolve is rejected when planned.
+NUMBER_PATTERN = r"(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+_TERM = r"[+-]?\s*(x\b|" + NUMBER_PATTERN + r"(?!\w))"
+_FLAT = r"\s*" + _TERM + r"(\s*[-+*/%]\s*" + _TERM + r")*\s*"
+_INNERMOST = r"([A-Za-z_]\w*\s*)?\(" + _FLAT + "(," + _FLAT + r")*\)|[A-Za-z_]\w*\s*\(\s*\)"
+MAX_NESTING = 12
 MENTIONS_X = r"\bx\b"
 
 _ROW = "__qualitas_row"
@@ -33,7 +35,15 @@ def formula_body(text: str) -> str:
 
 def is_formula_text(text: Column) -> Column:
     """Column test: the text looks like a formula in x (with an optional prefix)."""
-    return F.coalesce(text.rlike(FORMULA_PATTERN) & text.rlike(MENTIONS_X), F.lit(False))
+    flat = F.regexp_replace(text, r"\A\s*y\s*(>=|<=)", "")
+    for _ in range(MAX_NESTING):
+        flat = F.regexp_replace(flat, _INNERMOST, "x")
+    return F.coalesce(flat.rlike(r"\A" + _FLAT + r"\z") & text.rlike(MENTIONS_X), F.lit(False))
+
+
+def is_number_text(text: Column) -> Column:
+    """Column test: the text is a plain decimal number."""
+    return F.coalesce(text.rlike(r"\A[+-]?" + NUMBER_PATTERN + r"\z"), F.lit(False))
 
 
 def quote(name: str) -> str:

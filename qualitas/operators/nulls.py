@@ -31,16 +31,15 @@ def null_profile(df: DataFrame, threshold: Decimal = Decimal("0.1")) -> DataFram
     All columns are counted in one aggregate pass; the verdict passes a column when
     at most ``threshold`` of the rows are NULL.
     """
-    counts = df.agg(
-        F.count(F.lit(1)).alias("total"),
-        *[
-            F.count(F.when(F.col(quote(c)).isNull(), F.lit(1))).alias(c.lower())
-            for c in df.columns
-        ],
-    )
-    long = counts.unpivot(
-        ["total"], [c.lower() for c in df.columns], "column_name", "nulls"
-    )
+    counted = [
+        F.struct(
+            F.lit(c.lower()).alias("column_name"),
+            F.count(F.lit(1)).alias("total"),
+            F.count(F.when(F.col(quote(c)).isNull(), F.lit(1))).alias("nulls"),
+        )
+        for c in df.columns
+    ]
+    long = df.agg(F.array(*counted).alias("columns")).select(F.inline("columns"))
     return long.select(
         "column_name",
         F.col("total").cast("long").alias("total"),

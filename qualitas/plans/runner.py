@@ -18,6 +18,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,6 +200,8 @@ def finished_items(store: ResultStore, hcs: Iterable[str]) -> set[str]:
 
 # Items written per job: bounds the size of one plan (and driver memory) for large catalogs.
 ITEMS_PER_WRITE = 16
+# Spark reports a damaged input file as the Java error itself.
+RUN_ERRORS = (PySparkException, Py4JJavaError)
 
 
 def _write_batch(
@@ -307,24 +310,24 @@ def run_catalog(
             continue
         try:
             planned.append((spec, plan_item(spark, spec)))
-        except (PySparkException, ValueError) as err:
+        except (*RUN_ERRORS, ValueError) as err:
             errors.append((int(spec.rule_id), int(spec.rule_item_id), spec.qt_hc, "error",
-                           str(err).splitlines()[0][:500], None))
+                           str(err), None))
     ok = [s for s in specs if s.qt_hc in done] + [s for s, _ in planned]
-    try:
-        run_items(spark, ok, store, clock, False, planned)
-    except PySparkException:
-        # An item failed while running: finish the rest one by one. Items whose overview
-        # exists are done; the others are rerun, replacing their partial detail records.
-        finished = finished_items(store, [s.qt_hc for s, _ in planned])
-        for spec, checked in planned:
-            if spec.qt_hc in finished:
-                continue
-            try:
-                run_items(spark, [spec], store, clock, False, [(spec, checked)])
-            except PySparkException as err:
-                errors.append((int(spec.rule_id), int(spec.rule_item_id), spec.qt_hc, "error",
-                               str(err).splitlines()[0][:500], None))
+    for start in range(0, len(planned), ITEMS_PER_WRITE):
+        batch = planned[start : start + ITEMS_PER_WRITE]
+        try:
+            _write_batch(spark, batch, store, clock)
+        except RUN_ERRORS:
+            # Run the items of this batch one by one, replacing their partial detail records.
+            finished = finished_items(store, [s.qt_hc for s, _ in batch])
+            for spec, checked in batch:
+                if spec.qt_hc in finished:
+                    continue
+                try:
+                    _write_batch(spark, [(spec, checked)], store, clock)
+                except RUN_ERRORS as err:
+                    errors.append((int(spec.rule_id), int(spec.rule_item_id), spec.qt_hc, "error", str(err), None))
     parts = [spark.createDataFrame(errors, report_schema)]
     if ok:
         parts.append(written_overview(spark, store, ok).select(

@@ -22,7 +22,7 @@ from qualitas.functions.dates import (
     key_granularity,
     normalize_date_key,
 )
-from qualitas.functions.formulas import is_formula_text
+from qualitas.functions.formulas import is_formula_text, is_number_text
 from qualitas.sources.warehouse import load_table
 
 # Item JSON keys and the snake_case columns they decode into.
@@ -52,7 +52,7 @@ ROUTES = (
 )
 
 _SCHEMA = ", ".join(f"{key} string" for key, _ in METHOD_FIELDS)
-_TWO_NAMES = r"^[A-Za-z_][A-Za-z0-9_]* [A-Za-z_][A-Za-z0-9_]*$"
+_TWO_NAMES = r"\A[^ ]+ [^ ]+\z"
 
 
 @dataclass(frozen=True)
@@ -108,9 +108,20 @@ def rule_items(catalog: RuleCatalog, rule_name: str) -> DataFrame:
     )
 
 
+def is_json_object(text: Column) -> Column:
+    """Column test: the whole text is one JSON object.
+
+    Spark's JSON functions stop after the first value and accept single quotes. Read as the inside
+    of an array, the text must be valid throughout and give exactly one element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one_object = F.schema_of_variant(listed).startswith("ARRAY<OBJECT")
+    return F.coalesce(one_object & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
+
+
 def decode_columns(method_text: Column) -> list[Column]:
     """The eight item fields, exactly as written; all NULL unless the text is a JSON object."""
-    is_object = F.json_object_keys(method_text).isNotNull()
+    is_object = is_json_object(method_text)
     parsed = F.from_json(method_text, _SCHEMA)
     return [F.when(is_object, parsed.getField(key)).alias(name) for key, name in METHOD_FIELDS]
 
@@ -120,10 +131,6 @@ def rule_decode(items: DataFrame) -> DataFrame:
     return items.select("rule_item_id", "rule_id", *decode_columns(F.col("method_text")))
 
 
-def _is_number(text: Column) -> Column:
-    return F.coalesce(text.try_cast("double").isNotNull(), F.lit(False))
-
-
 def _route_known(cat: Column, method: Column, scene: Column) -> Column:
     known = F.lit(False)
     for c, m, s in ROUTES:
@@ -147,7 +154,7 @@ def item_problem(decoded: DataFrame, known_rule: Column) -> Column:
     bad_limits = is_range & (
         lower.isNull()
         | upper.isNull()
-        | ((scene == "scene1") & ~(_is_number(lower) & _is_number(upper)))
+        | ((scene == "scene1") & ~(is_number_text(lower) & is_number_text(upper)))
         | ((scene != "scene1") & ~(is_formula_text(lower) & is_formula_text(upper)))
     )
     two_names = F.coalesce(F.col("qt_object").rlike(_TWO_NAMES), F.lit(False))
@@ -155,7 +162,7 @@ def item_problem(decoded: DataFrame, known_rule: Column) -> Column:
     bad_object = bad_object | (is_compare & F.col("qt_content2").isNull())
     return (
         F.when(text.isNull(), "no_text")
-        .when(F.json_object_keys(text).isNull(), "bad_json")
+        .when(~is_json_object(text), "bad_json")
         .when(missing, "missing_field")
         .when(~_route_known(F.col("qt_category"), method, scene), "unknown_route")
         .when(bad_limits, "bad_limits")
