@@ -43,8 +43,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Allow or block every page by its url."""
-    return url_filter.judge_urls(load_table(spark, base_dir, "pages"))
+    """Allow or block every page by its url, with host reputations learnt from the table of labels."""
+    return url_filter.judge_urls(load_table(spark, base_dir, "pages"), load_table(spark, base_dir, "labels"))
 
 
 def documents_without_personal_data(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:

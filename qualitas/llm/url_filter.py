@@ -1,8 +1,11 @@
 """URL filter: fixed allow and block rules, then host reputations by empirical Bayes.
 
-Outcomes of labelled pages are summed per host. A host with few of them says little, so its share
-of good pages is shrunk towards that of its registered domain, which is shrunk towards its
-suffix, and that towards all pages. How strongly is estimated at each level from how much the
+A page's outcome is the quality label of the document it holds, whose id is the last number of the
+path. The fixed rules are no evidence about pages and give no outcomes.
+
+Outcomes are summed per host. A host with few of them says little, so its share of good pages is
+shrunk towards that of its registered domain, which is shrunk towards its suffix, and that towards
+all pages. How strongly is estimated at each level from how much the
 shares differ there (beta-binomial, by moments). A prior counts for no more pages than its own
 level has evidence for, so a host under an unseen suffix stays uncertain. A host is blocked only
 when even the upper bound of its posterior share is below ``min_good``.
@@ -90,16 +93,26 @@ def host_reputations(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     return rated.select("host", "pages", "mean", F.least(F.lit(1.0), F.col("mean") + z * deviation).alias("upper"))
 
 
-def judge_urls(pages: DataFrame, rules=RULES, min_good: float = 0.5) -> DataFrame:
+def page_outcomes(parsed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per page ``host`` and ``good``, the label of the document it holds, NULL without one.
+
+    If a document has several labels, the highest holds.
+    """
+    known = labels.groupBy(F.col("doc_id").cast("long").alias("held")).agg(F.max("quality").cast("int").alias("good"))
+    held = F.regexp_extract("path", r"/([0-9]+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("long")
+    return parsed.select("host", held.alias("held")).join(known, "held", "left").select("host", "good")
+
+
+def judge_urls(pages: DataFrame, labels: DataFrame, rules=RULES, min_good: float = 0.5) -> DataFrame:
     """Per page: host, path, the rule that decides it (else NULL) and the verdict.
 
-    Pages that a rule decides are the labelled outcomes; the reputations they give their hosts,
-    domains and suffixes decide the other pages.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). The reputations that labelled pages
+    give their hosts, domains and suffixes decide the pages without a rule.
     """
     host, path = url_parts(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = parsed.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    known = host_reputations(ruled.select("host", (F.col("match.verdict") == "allow").cast("int").alias("good")))
+    known = host_reputations(page_outcomes(parsed, labels))
     by_host = F.when(F.col("upper") < min_good, "block").otherwise("allow")
     return ruled.join(known, "host").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"),

@@ -130,12 +130,24 @@ def test_shards_hold_every_row_once(spark, docs, no_docs):
 def test_url_rules_and_reputations(spark):
     urls = ["http://A.com/x?q", "https://m.example.com/en/1", "http://www.example.com/en/#a", "x.net/es/", None, "http://a.net/es/1", "http://b.com", "http://q.org/a"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
-    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages).collect()}
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, labels).collect()}
     assert got[0] == ("a.com", "/x", "com/", "allow") and got[1][2:] == ("example.com/en/", "block")
     assert got[2][2:] == ("www.example.com/en/", "allow") and got[3][:3] == got[4][:3] == ("", "", None)
     assert got[5][2:] == ("net/es/", "block") and got[6][:3] == ("b.com", "", None) and len(got) == len(urls)
 
 
+def test_host_reputations_follow_the_labels_of_their_pages(spark):
+    """Fixed rules block half of the good host's pages; that says nothing about its others."""
+    good = [f"http://good.net/{'es' if i % 2 else 'en'}/{i}.html?q=7" for i in range(40)]
+    bad = [f"http://bad.org/en/{i}/" for i in range(40, 80)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(good + bad + ["http://good.net/en/" + "9" * 30])], "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)] * 2, "doc_id long, quality int")
+    judged = url_filter.judge_urls(pages, labels)
+    free = {(r["host"], r["verdict"]) for r in judged.where("rule is null").collect()}
+    assert free == {("good.net", "allow"), ("bad.org", "block")} and judged.count() == 81
+
+
 def test_surrogates_hide_and_tell_apart(spark, docs):
     # Invented people and numbers.
     first = "Mrs Ivanova wrote to jo.doe@mail.example.com from 10.20.30.40, +1 (017) 555-7713 or 4111111111111111."
