@@ -22,6 +22,8 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 ITERATIONS = 10
+#: Rules are noisy but never misleading: a bad vote always speaks against a text, if only a little.
+LEAST_ACCURACY = 0.55
 
 
 def with_measures(df: DataFrame, text: Column) -> DataFrame:
@@ -113,7 +115,8 @@ def fit_votes(measured: DataFrame, iterations: int = ITERATIONS, start: float =
     """Estimate the rules' accuracies from the votes alone, over every document.
 
     Good and bad are held equally likely before any vote, so that a fault which only one rule can
-    see isn't outvoted by the share of good documents.
+    see isn't outvoted by the share of good documents. No accuracy falls below ``LEAST_ACCURACY``:
+    a fault that mostly occurs in otherwise good texts would else count as a merit.
     """
     shared_dir(measured.sparkSession)
     votes = rule_votes()
@@ -128,7 +131,8 @@ def fit_votes(measured: DataFrame, iterations: int = ITERATIONS, start: float =
             sums += [F.sum(F.col("count") * right).alias(f"{k}_right"), F.sum(F.when(F.col(k).isNotNull(), F.col("count"))).alias(f"{k}_all")]
         row = patterns.agg(*sums).first()
         # Ten pseudo-votes keep the estimates of rarely voting rules off 0 and 1.
-        model = VoteModel({k: ((row[f"{k}_right"] or 0) + 10 * start) / ((row[f"{k}_all"] or 0) + 10) for k in votes})
+        shares = {k: ((row[f"{k}_right"] or 0) + 10 * start) / ((row[f"{k}_all"] or 0) + 10) for k in votes}
+        model = VoteModel({k: max(LEAST_ACCURACY, share) for k, share in shares.items()})
     return model
 
 

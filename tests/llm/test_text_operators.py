@@ -84,6 +84,18 @@ def test_quality_measures_and_verdicts(docs, no_docs):
     assert quality.good_documents(no_docs).count() == 0
 
 
+def test_a_bad_vote_never_speaks_for_a_text(spark):
+    """Also where a fault stands almost only in texts that other rules call good."""
+    texts = [(100, 500, 0, 0, 1, 0)] * 3000 + [(100, 500, 0, 0, 1, 30)] * 300 + [(100, 500, 0, 4, 10, 0)] * 300 + [(15, 75, 0, 0, 1, 0)] * 300
+    measured = spark.createDataFrame(texts, ", ".join(f"{m} long" for m in quality.MEASURES))
+    model, names = quality.fit_votes(measured), list(quality.rule_votes())
+    faults = [n for n in names if n not in ("prose", "fresh")]
+    patterns = [(*(0 if k >> i & 1 else None for i in range(len(faults))), *(1 if k >> i & 1 else None for i in (5, 6))) for k in range(128)]
+    votes = spark.createDataFrame(patterns, ", ".join(f"{n} int" for n in [*faults, "prose", "fresh"]))
+    p = [r[0] for r in votes.coalesce(1).select(model.posterior({n: F.col(n) for n in names})).collect()]
+    assert all(p[k | 1 << i] < p[k] for k in range(128) for i in range(5) if not k >> i & 1)
+
+
 @pytest.mark.parametrize("most", [repeats.MAX_SEGMENTS, 1])
 def test_repeated_passages_go(docs, most):
     texts = [(i, t.encode()) for i, t in pairs(docs)]
