@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from qualitas.llm.components import connected_components
 from qualitas.llm.row_filter import by_key
 from qualitas.llm.shingles import Shingler, mixed
-from qualitas.session import shared_dir
+from qualitas.llm.text import packed, unpacked
+from qualitas.session import scratch_path, shared_dir
 
 #: Similarity in percent from which two documents link.
 SIMILAR = 80
@@ -198,6 +199,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates of a document with a smaller id."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.filter("doc_id is null"))
+    """One row of each group of near duplicates, that with the smallest id; rows without an id come last.
+
+    Ids may repeat or be NULL, so rows are grouped by a number of their own. It is written with them,
+    because Spark could number them differently when it reads them again.
+    """
+    path = scratch_path(docs.sparkSession, "numbered-documents")
+    packed(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    doc_id = F.col("document.doc_id")
+    ranked = rows.select("row", F.struct(doc_id.isNull(), doc_id, "row").alias("rank")).join(groups, "row")
+    kept = ranked.groupBy("component_id").agg(F.min("rank").alias("rank")).select("rank.row")
+    return unpacked(rows.join(kept, "row", "left_semi"))

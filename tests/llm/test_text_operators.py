@@ -198,3 +198,10 @@ def test_near_duplicates_link_like_all_pairs(docs, no_docs):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similarity_join.near_duplicates(docs).collect()}
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
     assert similarity_join.near_duplicates(no_docs).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    rows = [(1, a), (1, a), (2, a + " more"), (2, b), (None, b), (None, c), (None, c), (3, None), (3, None)]
+    kept = similarity_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (3, None), (3, None)], key=str)
