@@ -8,10 +8,12 @@ its two log-likelihoods. A few toxic words make a text toxic however long it is,
 evidence is the mean over its strongest words, whose number follows its length. A logistic curve,
 fitted on labelled rows that the models haven't seen, turns it into a probability.
 
-Word counts of the classes come from at most ``MAX_LABELLED`` documents each, the first by a hash
-of their ids. All other counts cover every document. NULL and empty texts carry no evidence and
-get the score of a text that speaks for neither class. Without labels of both classes every score
-is 0. If an id has several labels, the highest holds.
+The classes' counts cover all their labelled documents, the other counts every document. Counts,
+models and the words' evidence are Spark tables that grow with the corpus; no expression is left
+out. Texts are scored in blocks, each joined with the evidence of its distinct words.
+
+NULL and empty texts carry no evidence and get the score of a text that speaks for neither class.
+Without labels of both classes every score is 0. If an id has several labels, the highest holds.
 """
 
 from __future__ import annotations
@@ -22,17 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualitas.llm.shingles import FOLDED
 from qualitas.session import shared_dir
 
-#: Labelled documents per class that the models count.
-MAX_LABELLED = 20_000
-#: An expression stays in the models if it makes up this share of a class's or of all expressions,
-#: so the models hold at most three times its inverse whatever the corpus.
-LEAST_SHARE = 1e-6
 DISCOUNT = 0.75
 #: Taken off the classes' own counts, so that two or three chance sightings say little.
 CLASS_DISCOUNT = 3.0
@@ -40,6 +37,8 @@ CLASS_DISCOUNT = 3.0
 STRONGEST, STRONGEST_SHARE = 3, 0.01
 #: Distinct words a task remembers at once.
 MAX_WORDS = 500_000
+#: Words of a block of texts; a longer text is a block of its own.
+BLOCK_WORDS = 500_000
 SPACES = FOLDED.translate(bytes([0x20]) + bytes(range(1, 256)))
 
 
@@ -72,8 +71,11 @@ def _texts(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
         yield (text or b"").translate(SPACES).split()
 
 
-def count_expressions(docs: DataFrame, toxic: set, ordinary: set) -> DataFrame:
-    """Counts of every expression in the toxic, the ordinary and all documents."""
+def count_expressions(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Counts of every expression in the toxic, the ordinary and all documents.
+
+    ``labels`` has one row per ``doc_id`` at most.
+    """
     names = ("toxic", "ordinary", "everywhere")
 
     def emit(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
@@ -88,95 +90,117 @@ def count_expressions(docs: DataFrame, toxic: set, ordinary: set) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = [Counter(), Counter(), Counter()]
         for batch in batches:
-            for doc_id, words in zip(batch.column("doc_id").to_pylist(), _texts(batch)):
+            for toxic, words in zip(batch.column("toxic").to_pylist(), _texts(batch)):
                 counts[2].update(words)
-                for known, counter in ((toxic, counts[0]), (ordinary, counts[1])):
-                    if doc_id in known:
-                        counter.update(words)
+                if toxic in (0, 1):
+                    counts[1 - toxic].update(words)
                 if len(counts[2]) > MAX_WORDS:
                     yield from emit(counts)
                     counts = [Counter(), Counter(), Counter()]
         yield from emit(counts)
 
-    found = docs.select("doc_id", "text").mapInArrow(count, "key bigint, toxic bigint, ordinary bigint, everywhere bigint")
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id", "left")
+    found = labelled.select("toxic", "text").mapInArrow(count, "key bigint, toxic bigint, ordinary bigint, everywhere bigint")
     return found.groupBy("key").agg(*[F.sum(n).alias(n) for n in names])
 
 
-class ClassModels:
-    """Log-likelihood ratio of each known expression, and of unknown ones after a known context."""
-
-    def __init__(self, keys: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, everywhere: np.ndarray):
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.contexts, self.context = np.unique(self.keys >> np.uint64(8), return_inverse=True)
-        shared, _ = self._smoothed(everywhere[order], DISCOUNT, self._continued())
-        (of_toxic, left_toxic), (of_ordinary, left_ordinary) = (self._smoothed(n[order], CLASS_DISCOUNT, shared) for n in (toxic, ordinary))
-        self.ratio, self.unseen = np.log(of_toxic / of_ordinary), np.log(left_toxic / left_ordinary)
-        del self.context
-
-    def _smoothed(self, n: np.ndarray, discount: float, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of each expression after its context, and what each context leaves to ``shared``."""
-        total = np.bincount(self.context, n, len(self.contexts))
-        taken = np.bincount(self.context, np.minimum(n, discount), len(self.contexts))
-        left = np.where(total > 0, taken / np.maximum(total, 1), 1.0)
-        return np.maximum(n - discount, 0) / np.maximum(total, 1)[self.context] + left[self.context] * shared, left
-
-    def _continued(self) -> np.ndarray:
-        """Backed-off probability of each expression's last byte, from how many contexts it continues."""
-        p = np.full(len(self.keys), 1 / 256)
-        for length in (1, 3, 5):
-            ends = self.keys & np.uint64((1 << 8 * length) - 1)
-            ends, first, which, continued = np.unique(ends, return_index=True, return_inverse=True, return_counts=True)
-            _, context = np.unique(ends >> np.uint64(8), return_inverse=True)
-            total, kinds = np.bincount(context, continued)[context], np.bincount(context)[context]
-            p = (np.maximum(continued - DISCOUNT, 0) / total + DISCOUNT * kinds / total * p[first])[which]
-        return p
-
-    def word_evidence(self, words: list[bytes]) -> np.ndarray:
-        """Toxic less ordinary log-likelihood of each word."""
-        keys, owner = expressions(words)
-        if not len(self.keys) or not len(keys):
-            return np.zeros(len(words))
-
-        def look_up(table: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise) -> np.ndarray:
-            at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
-            return np.where(table[at] == wanted, values[at], otherwise)
-
-        known = look_up(self.contexts, self.unseen, keys >> np.uint64(8), 0.0)
-        return np.bincount(owner, look_up(self.keys, self.ratio, keys, known), len(words))
-
-
-def fit_models(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> ClassModels:
-    """Count both classes on labelled rows outside the calibration and held-out folds."""
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).filter(fold(F.col("doc_id")) == "counts")
-    chosen = [
-        {r[0] for r in known.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id").collect()}
-        for k in (1, 0)
-    ]
-    counts = count_expressions(docs, *chosen).checkpoint()
-    names = counts.columns[1:]
-    total = counts.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]).first()
-    often = [(F.col(n) > 0) & (F.col(n) >= LEAST_SHARE * total[n]) for n in names]
-    kept = counts.filter(often[0] | often[1] | often[2]).toArrow()
-    return ClassModels(*[kept.column(n).to_numpy().view(np.uint64) if n == "key" else kept.column(n).to_numpy() for n in counts.columns])
-
-
-def with_evidence(docs: DataFrame, models: ClassModels) -> DataFrame:
-    """Columns doc_id and ``evidence``, the mean log-likelihood difference of the strongest words."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, float] = {}
+def _smoothed(n: str, discount: float, shorter: Column) -> Column:
+    """Probability of each expression after its ``context``, backed off to that after a shorter one.
+
+    A context has at most 256 continuations, one per byte.
+    """
+    context = Window.partitionBy("context")
+    total = F.sum(n).over(context)
+    left = F.when(total > 0, F.sum(F.least(F.col(n), F.lit(discount))).over(context) / total).otherwise(1.0)
+    return F.greatest(F.col(n) - discount, F.lit(0.0)) / F.greatest(total, F.lit(1)) + left * shorter
+
+
+def expression_evidence(counts: DataFrame) -> DataFrame:
+    """Toxic less ordinary log-likelihood (``ratio``) of each counted expression (``key``)."""
+    ending = lambda length: F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1))
+    before = None
+    for length in (1, 3, 5):
+        # From how many contexts the last bytes continue.
+        ends = counts.groupBy(ending(length).alias("key")).agg(F.count("*").alias("n"))
+        ends = ends.withColumn("context", F.shiftrightunsigned("key", 8))
+        if before is None:
+            ends = ends.withColumn("shorter", F.lit(1 / 256))
+        else:
+            ends = ends.withColumn("end", ending(length - 2)).join(before, "end")
+        before = ends.select(F.col("key").alias("end"), _smoothed("n", DISCOUNT, F.col("shorter")).alias("shorter"))
+    known = counts.withColumns({"end": ending(5), "context": F.shiftrightunsigned("key", 8)}).join(before, "end")
+    known = known.withColumn("shared", _smoothed("everywhere", DISCOUNT, F.col("shorter")))
+    toxic, ordinary = (_smoothed(n, CLASS_DISCOUNT, F.col("shared")) for n in ("toxic", "ordinary"))
+    # Where only one class has seen a context, what neither has seen after it speaks for neither.
+    one_sided = F.least(*[F.sum(n).over(Window.partitionBy("context")) for n in ("toxic", "ordinary")]) == 0
+    unknown = one_sided & (F.greatest("toxic", "ordinary") <= CLASS_DISCOUNT)
+    return known.select("key", F.when(unknown, 0.0).otherwise(F.log(toxic) - F.log(ordinary)).alias("ratio"))
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Texts in blocks: ``ids``, ``lengths`` in words, ``codes`` of all their words, and the distinct ``words``."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, lengths, codes, known = [], [], [], {}
+
+        def block() -> pa.RecordBatch:
+            columns = [pa.concat_arrays(ids), pa.array(lengths, pa.int32()), pa.array(codes, pa.int32()), pa.array(list(known), pa.binary())]
+            return pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], ["ids", "lengths", "codes", "words"])
+
         for batch in batches:
-            out = []
-            for words in _texts(batch):
-                new = list(set(words).difference(known))
-                if len(known) + len(new) > MAX_WORDS:
-                    known, new = {}, list(set(words))
-                known.update(zip(new, models.word_evidence(new).tolist()))
-                each = np.sort(np.fromiter(map(known.__getitem__, words), float, len(words)))
-                out.append(float(each[-STRONGEST - int(STRONGEST_SHARE * len(words)):].mean()) if words else 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.float64())], ["doc_id", "evidence"])
+            for row, words in enumerate(_texts(batch)):
+                if ids and len(codes) + len(words) > BLOCK_WORDS:
+                    yield block()
+                    ids, lengths, codes, known = [], [], [], {}
+                ids.append(batch.column("doc_id").slice(row, 1))
+                lengths.append(len(words))
+                codes += [known.setdefault(w, len(known)) for w in words]
+        if ids:
+            yield block()
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(pack, f"ids array<{kind}>, lengths array<int>, codes array<int>, words array<binary>")
+
 
-    return docs.select("doc_id", "text").mapInArrow(score, docs.select("doc_id").schema.simpleString()[7:-1] + ", evidence double")
+def _word_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch.column("word")
+        keys, owner = expressions(words.to_pylist())
+        for at in range(0, len(keys), 1 << 16):
+            part = slice(at, at + (1 << 16))
+            yield pa.RecordBatch.from_arrays([words.take(pa.array(owner[part])), pa.array(keys[part].view(np.int64))], ["word", "key"])
+
+
+def with_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Columns doc_id and ``evidence``, the mean log-likelihood difference of the strongest words.
+
+    ``ratios`` holds expressions as :func:`expression_evidence` gives them; others speak for neither class.
+    """
+    shared_dir(docs.sparkSession)
+    blocks = _blocks(docs).withColumn("block", F.monotonically_increasing_id()).checkpoint()
+    listed = blocks.select("block", F.posexplode("words").alias("code", "word"))
+    spelled = listed.select("word").distinct().mapInArrow(_word_expressions, "word binary, key bigint")
+    words = spelled.join(ratios, "key").groupBy("word").agg(F.sum("ratio").alias("evidence"))
+    each = listed.join(words, "word").groupBy("block").agg(F.collect_list("code").alias("known"), F.collect_list("evidence").alias("evidence"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, lengths, codes, known, evidence = (batch.column(n)[row].values for n in ("ids", "lengths", "codes", "known", "evidence"))
+                codes, out = codes.to_numpy(), []
+                if known is not None:
+                    by_code = np.zeros(codes.max() + 1)
+                    by_code[known.to_numpy()] = evidence.to_numpy()
+                    codes = by_code[codes]
+                ends = np.cumsum(lengths.to_numpy())
+                for n, end in zip(lengths.to_pylist(), ends):
+                    strongest = np.sort(codes[end - n:end])[-STRONGEST - int(STRONGEST_SHARE * n):]
+                    out.append(float(strongest.mean()) if n else 0.0)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(out, pa.float64())], ["doc_id", "evidence"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return blocks.drop("words").join(each, "block", "left").select("ids", "lengths", "codes", "known", "evidence").mapInArrow(
+        score, f"doc_id {kind}, evidence double")
 
 
 def fit_curve(evidence: DataFrame, labels: DataFrame) -> tuple[float, float]:
@@ -201,7 +225,9 @@ def fit_curve(evidence: DataFrame, labels: DataFrame) -> tuple[float, float]:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Per document: ``held_out``, ``score`` (probability of being toxic) and ``predicted``."""
     shared_dir(docs.sparkSession)
-    evidence = with_evidence(docs, fit_models(docs, labels)).checkpoint()
+    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).filter(fold(F.col("doc_id")) == "counts")
+    counts = count_expressions(docs, known).checkpoint()
+    evidence = with_evidence(docs, expression_evidence(counts)).checkpoint()
     slope, offset = fit_curve(evidence, labels)
     score = F.lit(0.0) if offset == -math.inf else 1 / (1 + F.exp(-(slope * F.col("evidence") + offset)))
     return evidence.select("doc_id", (fold(F.col("doc_id")) == "held_out").alias("held_out"), score.alias("score")).withColumn(

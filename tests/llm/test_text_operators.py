@@ -183,6 +183,15 @@ def test_toxicity_on_held_out_documents(spark, sf001, docs):
     assert unlabelled.where("score = 0 and predicted = 0").count() == docs.count()
 
 
+def test_rare_toxic_words_count_in_a_large_class(spark):
+    """Six sightings among eight million expressions; the words are made up for the test."""
+    texts = [(1, "common " * 1_200_000 + "zorkig " * 6), (2, "common " * 1000), (3, "zorkig"), (4, "common")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    counts = toxicity.count_expressions(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int"))
+    found = {r["doc_id"]: r["evidence"] for r in toxicity.with_evidence(docs, toxicity.expression_evidence(counts)).collect()}
+    assert found[3] > 1 > abs(found[4]) and len(found) == 4
+
+
 def test_near_duplicates_link_like_all_pairs(docs, no_docs):
     def shingles(text):
         words = re.findall(SPACE, re.sub("[A-Z]", lambda m: m[0].lower(), text))
