@@ -5,156 +5,38 @@ rows to one task. Here the work is split instead:
 
 1. Rows are first collapsed to their distinct sort keys with a weight (the copy
    count), so a value held by a third of the table becomes one row after map-side
-   aggregation. The distinct keys are checkpointed once to the shared folder
-   (``spark.checkpoint.dir``) and every later step reads them from there.
-2. One small aggregate counts the distinct keys. Up to ``ROWS_PER_BUCKET`` keys are
-   ranked by one running sum. Beyond that, at most ``MAX_BUCKETS - 1`` cut points split
-   the keys into buckets of about the same number of distinct keys: approximate
-   quantiles of a single sort column, or cut tuples drawn from a bounded sample of a
-   composite key (so a leading value shared by many keys is split too).
-3. A running sum inside each bucket plus the total of all earlier buckets gives every
-   key the number of rows that sort before it. The table of bucket totals has at most
-   ``MAX_BUCKETS + 2`` rows per group, which bounds what is broadcast.
+   aggregation.
+2. The distinct keys are range-partitioned and sorted on the real sort columns, as a
+   global sort would do, and written once to the shared folder
+   (``spark.checkpoint.dir``) with their partition and place in it.
+3. A running sum inside each partition plus the total weight of all earlier partitions
+   gives every key the number of rows that sort before it.
 
 Positions then follow from the offsets: a key with offset ``o`` and weight ``c`` holds
 ranks ``o + 1`` to ``o + c``. Ties between equal keys are interchangeable by
-construction, so results never depend on task order.
+construction, so results never depend on task order. Every type that Spark can sort is
+ranked in Spark's own order, and tables of all sizes take the same path.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from qualitas.functions.formulas import quote
 from qualitas.operators.common import comparable, restored
 from qualitas.session import shared_dir
 
-MAX_BUCKETS = 4096
-ROWS_PER_BUCKET = 1_000_000
+#: Ranks that one task expands from a single key.
 RANK_CHUNK = 1_000_000
 
-_SUR = "__order_key"
-_BUCKET = "__bucket"
-_RUN = "__run"
-_BSTART = "__bucket_start"
+_PLACE = "__place"
+_PART = "__part"
+_EARLIER = "__earlier"
 _WEIGHT = "__count"
 _START = "__start"
-NAN_BUCKET = MAX_BUCKETS + 1
-
-
-@dataclass(frozen=True)
-class OffsetStats:
-    """What the cut-point job learned about the keyed table."""
-
-    keys: int
-    rows: int
-    max_weight: int
-    buckets: int
-
-
-def order_surrogate(col: Column, dtype: T.DataType) -> Column | None:
-    """A double that never decreases as ``col`` increases, or None for other types.
-
-    Strings use their first seven UTF-8 bytes, which respects binary string order.
-    """
-    if isinstance(dtype, (T.NumericType, T.BooleanType)):
-        return col.cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(col).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(col.cast("timestamp")).cast("double")
-    if isinstance(dtype, T.StringType):
-        prefix = F.hex(F.substring(F.encode(col, "UTF-8"), 1, 7))
-        return F.conv(F.rpad(prefix, 14, "0"), 16, 10).cast("double")
-    return None
-
-
-_SIMPLE = (T.NumericType, T.StringType, T.BooleanType, T.DateType, T.TimestampType,
-           T.TimestampNTZType, T.BinaryType)
-
-
-def _bucket_by_leading_column(keyed: DataFrame, first: str, buckets: int) -> tuple[DataFrame, int]:
-    """Buckets from approximate quantiles of the leading sort column.
-
-    NULL keys take bucket -1 and NaN keys the last bucket; Bucketizer finds the others
-    by binary search over the cut points.
-    """
-    sur = order_surrogate(F.col(quote(first)), keyed.schema[first].dataType)
-    with_sur = keyed.withColumn(_SUR, sur if sur is not None else F.lit(0.0))
-    probes = [k / buckets for k in range(1, buckets)]
-    is_regular = F.col(_SUR).isNotNull() & ~F.isnan(_SUR)
-    found = with_sur.agg(
-        F.percentile_approx(F.when(is_regular, F.col(_SUR)), probes, 10 * buckets + 10_000)
-    ).first()[0] or []
-    cuts = sorted({c for c in found if c is not None and not math.isinf(c)})
-    regular_bucket: Column = F.lit(0)
-    if cuts:
-        with_sur = Bucketizer(
-            splits=[-math.inf, *cuts, math.inf], inputCol=_SUR, outputCol="__b", handleInvalid="keep"
-        ).transform(with_sur)
-        regular_bucket = F.col("__b").cast("int")
-    bucketed = with_sur.withColumn(
-        _BUCKET,
-        F.when(F.col(_SUR).isNull(), F.lit(-1))
-        .when(F.isnan(_SUR), F.lit(NAN_BUCKET))
-        .otherwise(regular_bucket),
-    ).drop(_SUR, "__b")
-    return bucketed, len(cuts) + 1
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    """A literal of ``dtype``; zone-free timestamps go through their text form."""
-    if value is not None and isinstance(dtype, T.TimestampNTZType):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _bucket_by_sampled_keys(
-    keyed: DataFrame, order_cols: Sequence[str], keys: int, buckets: int
-) -> tuple[DataFrame, int]:
-    """Buckets from cut tuples of the whole composite key, so no leading value is hot.
-
-    About 20 keys per bucket are sampled (at most 40 per bucket are kept), sorted by
-    Spark in the key order and thinned to ``buckets - 1`` cut tuples. Each key then finds
-    its bucket by a binary search of struct comparisons, which order NULLs first and NaN
-    last like the sort itself.
-    """
-    fraction = min(1.0, 20.0 * buckets / max(keys, 1))
-    sample = (
-        keyed.sample(False, fraction, seed=17)
-        .select(*[quote(c) for c in order_cols])
-        .orderBy(*_ascending(order_cols))
-        .limit(40 * buckets)
-        .collect()
-    )
-    last = len(sample) - 1
-    picks = (
-        [tuple(sample[min(last, round(k * len(sample) / buckets))]) for k in range(1, buckets)]
-        if sample
-        else []
-    )
-    cuts = [p for i, p in enumerate(picks) if i == 0 or p != picks[i - 1]]
-    types = {c: keyed.schema[c].dataType for c in order_cols}
-    key = F.struct(*[F.col(quote(c)).alias(c) for c in order_cols])
-    literals = [
-        F.struct(*[_literal(v, types[c]).alias(c) for c, v in zip(order_cols, cut)]) for cut in cuts
-    ]
-
-    def search(lo: int, hi: int) -> Column:
-        # Buckets lo..hi; cuts[m] separates bucket m from bucket m + 1.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < literals[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return keyed.withColumn(_BUCKET, search(0, len(cuts))), len(cuts) + 1
 
 
 def _ascending(cols: Sequence[str]) -> list[Column]:
@@ -163,128 +45,75 @@ def _ascending(cols: Sequence[str]) -> list[Column]:
 
 def order_offsets(
     keyed: DataFrame,
-    order_cols: Sequence[str],
+    order: Sequence[Column],
     weight: str,
     group_cols: Sequence[str] = (),
     offset_col: str = "offset",
-) -> tuple[DataFrame, OffsetStats]:
-    """Add ``offset_col``: the total weight of keys that sort before each key.
+) -> DataFrame:
+    """Add ``offset_col``: the total weight of the rows that sort before each row.
 
-    ``keyed`` holds one row per distinct (group, key). Keys sort ascending with NULLs
-    first and NaN after all numbers; offsets restart in every group.
+    ``order`` sorts the rows within each group, and offsets restart in every group.
+    ``keyed`` should hold one row per distinct key, since equal keys stay in one task.
     """
     groups = [quote(g) for g in group_cols]
-    # The distinct keys feed both the count below and the ranking itself; writing them
-    # once to the shared checkpoint folder keeps the input from being aggregated twice
-    # and cuts the lineage of everything downstream.
     shared_dir(keyed.sparkSession)
-    keyed = keyed.checkpoint(eager=True)
-    stats_row = keyed.agg(
-        F.count(F.lit(1)).alias("keys"),
-        F.coalesce(F.sum(weight), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.max(weight), F.lit(0)).cast("long").alias("max_weight"),
-    ).first()
-    keys, rows, max_weight = (int(stats_row[k]) for k in ("keys", "rows", "max_weight"))
-
-    if keys <= ROWS_PER_BUCKET:
-        # Few enough distinct keys for one task: a single running sum, bounded by
-        # ROWS_PER_BUCKET rows however large the underlying table is.
-        ordered = (
-            Window.partitionBy(*groups)
-            .orderBy(*_ascending(order_cols))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        out = keyed.withColumn(
-            offset_col, (F.sum(weight).over(ordered) - F.col(weight)).cast("long")
-        )
-        return out, OffsetStats(keys, rows, max_weight, 1)
-
-    buckets = min(MAX_BUCKETS, math.ceil(keys / ROWS_PER_BUCKET))
-    if len(order_cols) > 1 and all(isinstance(keyed.schema[c].dataType, _SIMPLE) for c in order_cols):
-        bucketed, count = _bucket_by_sampled_keys(keyed, order_cols, keys, buckets)
-    else:
-        bucketed, count = _bucket_by_leading_column(keyed, order_cols[0], buckets)
-    stats = OffsetStats(keys, rows, max_weight, count)
-
-    within = (
-        Window.partitionBy(*groups, _BUCKET)
-        .orderBy(*_ascending(order_cols))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = bucketed.withColumn(_RUN, F.sum(weight).over(within))
-
-    totals = bucketed.groupBy(*groups, _BUCKET).agg(F.sum(weight).alias("__btotal"))
-    earlier = (
-        Window.partitionBy(*groups)
-        .orderBy(_BUCKET)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    ranges = [*_ascending(group_cols), *order]
+    # The id counts a partition's rows in its lower 33 bits. It is fixed by the checkpoint,
+    # because another run could cut the ranges elsewhere.
+    placed = (
+        keyed.repartitionByRange(*ranges)
+        .sortWithinPartitions(*ranges)
+        .withColumn(_PLACE, F.monotonically_increasing_id())
+        .withColumn(_PART, F.shiftright(_PLACE, 33).cast("int"))
+        .checkpoint()
     )
+    # One row per partition, and one more for each further group in it.
+    totals = placed.groupBy(*groups, _PART).agg(F.sum(weight).alias("__total"))
+    before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [f"__key{i}" for i in range(len(groups) + 1)]
     starts = totals.select(
-        *groups, _BUCKET, F.coalesce(F.sum("__btotal").over(earlier), F.lit(0)).alias(_BSTART)
+        *[F.col(g).alias(k) for g, k in zip([*groups, _PART], keys)],
+        F.coalesce(F.sum("__total").over(before), F.lit(0)).alias(_EARLIER),
+    )
+    within = Window.partitionBy(*groups, _PART).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = placed.withColumn("__running", F.sum(weight).over(within) - F.col(weight))
+    same = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip([*groups, _PART], keys)]
+    return running.join(starts, same).select(
+        *[quote(c) for c in keyed.columns], (F.col("__running") + F.col(_EARLIER)).cast("long").alias(offset_col)
     )
-    if not group_cols:
-        # At most MAX_BUCKETS + 2 rows: one per bucket, NULL and NaN included.
-        starts = F.broadcast(starts)
-    joined = running.join(starts, [*group_cols, _BUCKET])
-    out = joined.withColumn(
-        offset_col, (F.col(_BSTART) + F.col(_RUN) - F.col(weight)).cast("long")
-    ).drop(_BUCKET, _RUN, _BSTART)
-    return out, stats
-
-
-def rank_runs(
-    df: DataFrame, value: str, group_cols: Sequence[str] = ()
-) -> tuple[DataFrame, OffsetStats]:
+
+
+def rank_runs(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """One row per distinct (group, value): its copy count and the ranks before it."""
     keyed = df.groupBy(*[quote(g) for g in group_cols], quote(value)).agg(
         F.count(F.lit(1)).alias(_WEIGHT)
     )
-    return order_offsets(keyed, [value], _WEIGHT, group_cols, offset_col=_START)
+    return order_offsets(keyed, _ascending([value]), _WEIGHT, group_cols, offset_col=_START)
 
 
 def explode_ranks(
-    runs: DataFrame,
-    stats: OffsetStats,
-    value: str,
-    group_cols: Sequence[str] = (),
-    rank_col: str = "rn",
+    runs: DataFrame, value: str, group_cols: Sequence[str] = (), rank_col: str = "rn"
 ) -> DataFrame:
     """One row per rank: the run's value repeated over the ranks it holds.
 
-    Runs longer than ``RANK_CHUNK`` are cut into chunks that are spread over tasks
-    before they are expanded, so a value held by a third of the table is expanded by
-    many tasks rather than one.
+    Runs are cut into chunks of ``RANK_CHUNK`` ranks that are spread over tasks before
+    they are expanded, so a value held by a third of the table is expanded by many tasks.
     """
-    chunk_idx = F.sequence(
-        F.lit(0).cast("long"), F.floor((F.col(_WEIGHT) - 1) / F.lit(RANK_CHUNK)).cast("long")
-    )
+    groups = [quote(g) for g in group_cols]
+    last = F.col(_START) + F.col(_WEIGHT)
     chunks = runs.select(
-        *[quote(g) for g in group_cols],
-        quote(value),
-        F.col(_START),
-        F.col(_WEIGHT),
-        F.explode(chunk_idx).alias("__chunk"),
-    ).select(
-        *[quote(g) for g in group_cols],
-        quote(value),
-        (F.col(_START) + F.col("__chunk") * RANK_CHUNK).alias("__cs"),
-        F.least(F.lit(RANK_CHUNK).cast("long"), F.col(_WEIGHT) - F.col("__chunk") * RANK_CHUNK).alias("__cl"),
-    )
-    if stats.max_weight > RANK_CHUNK:
-        chunks = chunks.repartition(*[quote(g) for g in group_cols], "__cs")
-    return chunks.select(
-        *[quote(g) for g in group_cols],
-        F.explode(F.sequence(F.col("__cs") + 1, F.col("__cs") + F.col("__cl"))).alias(rank_col),
-        quote(value),
-    )
+        *groups, quote(value), last.alias("__last"),
+        F.explode(F.sequence(F.col(_START), last - 1, F.lit(RANK_CHUNK).cast("long"))).alias("__from"),
+    ).repartition(*groups, "__from")
+    ranks = F.sequence(F.col("__from") + 1, F.least(F.col("__from") + RANK_CHUNK, F.col("__last")))
+    return chunks.select(*groups, F.explode(ranks).alias(rank_col), quote(value))
 
 
 def ranked_values(
     df: DataFrame, value: str, group_cols: Sequence[str] = (), rank_col: str = "rn"
 ) -> DataFrame:
     """Every row's ``value`` with its 1-based ascending rank (within each group)."""
-    runs, stats = rank_runs(df, value, group_cols)
-    return explode_ranks(runs, stats, value, group_cols, rank_col)
+    return explode_ranks(rank_runs(df, value, group_cols), value, group_cols, rank_col)
 
 
 _SIDE = "__side"
@@ -334,7 +163,7 @@ def _positions(df: DataFrame, cols: list[str], positions: str, group_cols: Seque
     keyed = df.groupBy(*[quote(g) for g in group_cols], *[comparable(df, c).alias(c) for c in cols]).agg(
         F.count(F.lit(1)).alias(_WEIGHT)
     )
-    offsets, _ = order_offsets(keyed, cols, _WEIGHT, group_cols, offset_col=_START)
+    offsets = order_offsets(keyed, _ascending(cols), _WEIGHT, group_cols, offset_col=_START)
     return offsets.select(
         *[quote(g) for g in group_cols],
         *[restored(df, c, F.col(quote(c))).alias(c) for c in cols],

@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from qualitas.operators import ranking
 from qualitas.operators.compare import dataset_compare, reconcile_by_period
@@ -41,22 +42,25 @@ def sample_values(rng, n):
     return out
 
 
-@pytest.fixture(params=["single_window", "bucketed"])
-def small_buckets(request, monkeypatch):
-    if request.param == "bucketed":
-        monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 7)
+@pytest.fixture(params=["one_range", "many_ranges"])
+def ranges(request, monkeypatch, spark):
+    """Small tables usually end up in one range; keeping all partitions apart gives one range each."""
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    if request.param == "many_ranges":
         monkeypatch.setattr(ranking, "RANK_CHUNK", 5)
-    return request.param
+        spark.conf.set(coalesce, "false")
+    yield request.param
+    spark.conf.unset(coalesce)
 
 
-def test_ranked_values_match_brute_force(spark, small_buckets):
+def test_ranked_values_match_brute_force(spark, ranges):
     values = sample_values(random.Random(3), 400)
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
     got = sorted((r.rn, canon(r.v)) for r in ranked_values(df, "v").collect())
     assert got == [(rn, 0.0 if v == 0 else v) for rn, v in brute_ranks(values)]
 
 
-def test_grouped_ranks_restart_per_group(spark, small_buckets):
+def test_grouped_ranks_restart_per_group(spark, ranges):
     rng = random.Random(5)
     rows = [(rng.choice(["d1", "d2", "d3"]), v) for v in sample_values(rng, 300)]
     df = spark.createDataFrame(rows, "g string, v double")
@@ -69,14 +73,14 @@ def test_grouped_ranks_restart_per_group(spark, small_buckets):
     assert got == want
 
 
-def test_rank_align_keeps_unpaired_ranks(spark, small_buckets):
+def test_rank_align_keeps_unpaired_ranks(spark, ranges):
     cur = spark.createDataFrame([(v,) for v in [3.0, 1.0, None, 2.0, 2.0]], "v double")
     pri = spark.createDataFrame([(v,) for v in [9.0, 8.0]], "v double")
     got = sorted(tuple(r) for r in rank_align(cur, pri, "v", "x").select("rn", "v", "x").collect())
     assert got == [(1, None, 8.0), (2, 1.0, 9.0), (3, 2.0, None), (4, 2.0, None), (5, 3.0, None)]
 
 
-def test_positions_cover_one_to_n(spark, small_buckets):
+def test_positions_cover_one_to_n(spark, ranges):
     rng = random.Random(11)
     rows = [(rng.randint(1, 40), rng.choice(["A", "B", None, "é"])) for _ in range(300)]
     df = spark.createDataFrame(rows, "k long, s string")
@@ -89,6 +93,23 @@ def test_positions_cover_one_to_n(spark, small_buckets):
         assert r.rn == sorted(r.rn)
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_ranks_of_strings_with_a_common_prefix_and_of_zone_free_times(spark, ranges, zone):
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # Hours around the change to summer time, which New York's clocks skip.
+        df = spark.range(2000).select(
+            F.format_string("merchant_%06d", F.col("id") * 7919 % 2000).alias("s"),
+            F.expr("timestamp_ntz '2024-03-09 00:00:00' + make_dt_interval(0, 0, id * 7919 % 2000)").alias("t"),
+        )
+        for column in ("s", "t"):
+            got = [r[0] for r in ranked_values(df, column).orderBy("rn").select(F.col(column).cast("string")).collect()]
+            assert got == sorted(r[0] for r in df.select(F.col(column).cast("string")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+
+
 def lhs_rhs(spark):
     lhs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (4, None)], "k int, v string")
     rhs = spark.createDataFrame([(1, "a"), (3, "c"), (4, None)], "k int, v string")
@@ -120,7 +141,7 @@ def test_reconcile_by_period(spark):
     assert out == {"d1": (1, 1, 0, "fail"), "d2": (1, 0, 1, "fail")}
 
 
-def test_composite_keys_with_a_hot_leading_value(spark, small_buckets):
+def test_composite_keys_with_a_hot_leading_value(spark, ranges):
     rng = random.Random(23)
     # Half the rows share the leading value, so only the second column can split them.
     rows = [("hot" if rng.random() < 0.5 else rng.choice(["a", "b", None]), rng.choice([None, NAN, 1.0, 2.5]),

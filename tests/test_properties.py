@@ -78,17 +78,16 @@ def test_exact_results_do_not_depend_on_partitioning(spark, data, parts):
     assert one == two
 
 
-def test_bucketed_ranking_plans_partitioned_windows(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 10)
+def test_ranking_plans_partitioned_windows(spark):
     df = spark.range(0, 200).select((F.col("id") % 37).cast("double").alias("v"))
     plan = ranking.ranked_values(df, "v")._jdf.queryExecution().executedPlan().toString()
     lines = plan.splitlines()
-    # The running sum over keys is partitioned by bucket; the only single-partition step
-    # is the prefix over the bucket totals, a table of at most MAX_BUCKETS + 2 rows.
-    assert any("Exchange hashpartitioning(__bucket" in line for line in lines)
+    # The running sum over keys is partitioned by range; only the totals of whole ranges,
+    # one row each, meet in a single partition.
+    assert any("Exchange hashpartitioning(__part" in line for line in lines)
     for i, line in enumerate(lines):
         if "SinglePartition" in line:
-            assert "__btotal" in lines[i + 1]
+            assert "__total" in lines[i + 1]
 
 
 def test_rule_run_into_a_jdbc_store(spark):
