@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitas.llm import decontamination, mixing, quality, repeats, secret_scan, sharding, similarity_join, surrogates, toxicity, url_filter
+from qualitas.llm import decontamination, mixing, periodic_runs, quality, repeats, resampling, secret_scan, sharding, similarity_join, surrogates, toxicity, url_filter
 from qualitas.llm.text import whole_text
 from qualitas.session import scratch_path, shared_dir
 from qualitas.sources.warehouse import load_table
@@ -79,3 +79,24 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     cut = repeats.without_repeats(load_table(spark, base_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tenth of all documents drawn for looking like the benchmark, with everyone's weight."""
+    docs, target = load_table(spark, base_dir, "documents"), load_table(spark, base_dir, "benchmark")
+    drawn = resampling.resampled(docs, target, keep=["doc_id"])
+    return drawn.select("document.doc_id", "n_features", "weight", "score", "rank")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs, keep=["doc_id"])
+    ordered = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"], r.alias("run")))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    lines = F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("")
+    longest = F.array_max(ordered)["run"]
+    return found.select("document.doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), lines.alias("lines"), "collapsed").select(
+        "doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
