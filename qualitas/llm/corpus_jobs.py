@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitas.llm import decontamination, mixing, periodic_runs, quality, repeats, resampling, secret_scan, sharding, similarity_join, surrogates, toxicity, url_filter
+from qualitas.llm import decontamination, mixing, periodic_runs, quality, repeats, resampling, secret_scan, sharding, similarity_join, surrogates, token_reuse, toxicity, url_filter
 from qualitas.llm.text import whole_text
 from qualitas.session import scratch_path, shared_dir
 from qualitas.sources.warehouse import load_table
@@ -100,3 +102,12 @@ def run_report(docs: DataFrame) -> DataFrame:
         F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
         F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def document_tokens(spark: SparkSession, base_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again; by default with the lower-casing vocabulary in ``TOKENIZER_DIR``."""
+    vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = token_reuse.encode(load_table(spark, base_dir, "documents"), vocabulary_file, keep=["doc_id"])
+    return token_reuse.decode(encoded, vocabulary_file).select(
+        "document.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
