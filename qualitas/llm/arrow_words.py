@@ -14,13 +14,13 @@ CHUNK_BYTES = 4 << 20
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in order, in slices of about ``CHUNK_BYTES``."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """The texts in order, in slices of about ``size`` bytes."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends, at = np.cumsum(sizes, dtype=np.int64), 0
     while at < len(texts):
         before = ends[at] - sizes[at]
-        stop = max(at + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+        stop = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
         yield texts.slice(at, stop - at)
         at = stop
 

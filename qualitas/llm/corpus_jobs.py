@@ -107,7 +107,7 @@ def run_report(docs: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, base_dir: str, vocabulary_file: str | None = None) -> DataFrame:
     """Every document encoded and decoded again; by default with the lower-casing vocabulary in ``TOKENIZER_DIR``."""
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = token_reuse.encode(load_table(spark, base_dir, "documents"), vocabulary_file, keep=["doc_id"])
-    return token_reuse.decode(encoded, vocabulary_file).select(
+    encoded = token_reuse.encode(load_table(spark, base_dir, "documents"), vocabulary_file, keep=["doc_id"], with_text=True)
+    return encoded.select(
         "document.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -33,6 +33,8 @@ def sharing(spark, docs):
 @pytest.mark.parametrize("name", FILES)
 def test_tokens_equal_those_of_whole_texts(spark, sharing, no_docs, monkeypatch, name):
     monkeypatch.setattr(token_reuse, "CHUNK", 200)
+    monkeypatch.setattr(token_reuse, "BATCH_BYTES", 2000)
+    monkeypatch.setattr(token_reuse, "MAX_WORDS", 50)
     whole = Tokenizer.from_file(vocabulary(name))
     got = decode(encode(sharing, vocabulary(name)), vocabulary(name)).collect()
     assert sorted((r.document.doc_id, r.document.text or "") for r in got) == sorted((r.doc_id, r.text or "") for r in sharing.collect())
@@ -52,13 +54,17 @@ def test_equal_passages_are_cut_alike():
     assert set(chunks[2:]) <= set(cut("another beginning".encode() + text))
 
 
-def test_disagreement_at_a_join_is_noticed():
+def test_disagreement_at_a_join_is_noticed(monkeypatch):
     tokenizer = Tokenizer.from_file(vocabulary(FILES[0]))
-    ids = np.array(tokenizer.encode("two three four", add_special_tokens=False).ids, "<u4")
-    part = {"head": "one two", "body": ids.tobytes(), "lead": 1, "trail": 1, "tail": " four five"}
-    want = tokenizer.encode("one two three four five", add_special_tokens=False).ids
-    assert token_reuse.joined(tokenizer, [part]).tolist() == want
-    assert token_reuse.joined(tokenizer, [part | {"head": "one too"}]) is None
+    encoded = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    monkeypatch.setattr(token_reuse, "cut", lambda text: [text[:10], text[10:]])
+    text = "before: aa bb cc dd ee after"
+    shared = {"chunk": token_reuse._name(text[10:].encode()), "lead": 1, "trail": 1}
+    for body, want in (("cc dd ee", encoded(text).tolist()), ("xx dd ee", None)):
+        joins = token_reuse.Joins(text, [shared | {"body": encoded(body).tobytes()}])
+        assert len(joins.bodies) == 1
+        found = joins.tokens([encoded(t) for t, _, _ in joins.stretches])
+        assert (found if found is None else found.tolist()) == want
 
 
 def test_job_digests(spark, data_root):
