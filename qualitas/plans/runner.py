@@ -194,7 +194,7 @@ def finished_items(store: ResultStore, hcs: Iterable[str]) -> set[str]:
     ids = list(hcs)
     if not ids:
         return set()
-    rows = store.overview().where(F.col("qt_hc").isin(ids)).select("qt_hc").distinct().collect()
+    rows = store.overview(ids).select("qt_hc").distinct().collect()
     return {r["qt_hc"] for r in rows}
 
 
@@ -214,16 +214,11 @@ def _write_batch(
     details = reduce(
         DataFrame.unionByName, [item_details(s, checked, clock) for s, checked in planned]
     )
-    store.write_details(details)
     hcs = [s.qt_hc for s, _ in planned]
-    counts = (
-        store.details()
-        .where(F.col("qt_hc").isin(hcs))
-        .groupBy("qt_hc")
-        .agg(*assessment_columns(F.col("qt_result")))
-    )
+    store.write_details(details, hcs)
+    counts = store.details(hcs).groupBy("qt_hc").agg(*assessment_columns(F.col("qt_result")))
     verdicts = counts.select("qt_hc", verdict(F.col("total"), F.col("failed")).alias("qt_summary"))
-    store.append_overview(overview_records(item_frame(spark, [s for s, _ in planned]), verdicts, clock))
+    store.write_overview(overview_records(item_frame(spark, [s for s, _ in planned]), verdicts, clock), hcs)
 
 
 def run_items(
@@ -250,10 +245,21 @@ def run_items(
 def written_overview(spark: SparkSession, store: ResultStore, specs: Sequence[ItemSpec]) -> DataFrame:
     """The stored overview records of the given items, with their item and rule ids."""
     ids = item_frame(spark, specs).select("qt_hc", "rule_item_id", "rule_id")
-    written = store.overview().where(F.col("qt_hc").isin([s.qt_hc for s in specs]))
+    written = store.overview([s.qt_hc for s in specs])
     return written.join(ids, "qt_hc").select("rule_item_id", *written.columns, "rule_id")
 
 
+def recorded_items(spark: SparkSession, store: ResultStore, specs: Sequence[ItemSpec]) -> DataFrame:
+    """What the store holds for each item: detail records, failed ones, overview records and verdict."""
+    hcs = [s.qt_hc for s in specs]
+    details = store.details(hcs).groupBy("qt_hc").agg(*assessment_columns(F.col("qt_result")))
+    overview = store.overview(hcs).groupBy("qt_hc").agg(F.count("*").alias("overview_rows"), F.max("qt_summary").alias("qt_summary"))
+    known = item_frame(spark, specs).select("qt_hc", "rule_item_id").join(details, "qt_hc", "left").join(overview, "qt_hc", "left")
+    counts = {"detail_rows": "total", "failed": "failed", "overview_rows": "overview_rows"}
+    return known.select(
+        "rule_item_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(n) for n, c in counts.items()], "qt_summary")
+
+
 def _rule_ids(catalog: RuleCatalog, rule_name: str) -> DataFrame:
     return catalog.rules.where(F.col("rule_name") == F.lit(rule_name)).select("rule_id")
 
