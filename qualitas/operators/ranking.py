@@ -145,15 +145,15 @@ def rank_align(
 
 
 def positions_by_side(
-    left: DataFrame, right: DataFrame, columns: Sequence[str], positions: Sequence[str]
+    left: DataFrame, right: DataFrame, columns: Sequence[str], positions: Sequence[str], group_cols: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """:func:`distinct_with_positions` of two tables with the same columns, in one pass."""
-    cols = list(columns)
-    tagged = left.select(*[quote(c) for c in cols], F.lit(0).alias(_SIDE)).unionByName(
-        right.select(*[quote(c) for c in cols], F.lit(1).alias(_SIDE))
-    )
-    both = _positions(tagged, cols, positions[0], [_SIDE])
-    pick = [quote(c) for c in cols]
+    """:func:`distinct_with_positions` of two tables with the same columns, in one pass.
+
+    Positions restart in every group; the group columns are in both tables.
+    """
+    cols, pick = list(columns), [quote(c) for c in (*group_cols, *columns)]
+    tagged = left.select(*pick, F.lit(0).alias(_SIDE)).unionByName(right.select(*pick, F.lit(1).alias(_SIDE)))
+    both = _positions(tagged, cols, positions[0], [_SIDE, *group_cols])
     lpos = both.where(F.col(_SIDE) == 0).select(*pick, F.col(positions[0]))
     rpos = both.where(F.col(_SIDE) == 1).select(*pick, F.col(positions[0]).alias(positions[1]))
     return lpos, rpos

@@ -14,6 +14,7 @@ A run goes in three steps, so that nothing is written unless everything can run:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -67,6 +68,11 @@ class ItemSpec:
     def window(self) -> Window:
         return make_window(self.start_date, self.end_date)
 
+    def run_id(self, clock: RunClock) -> str:
+        """``qt_hc`` of this item in a run at another time; the same hash as :func:`run_stamp`."""
+        parts = (self.rule_name, str(self.rule_item_id), self.qt_method, self.scene, clock.version)
+        return hashlib.md5("-".join(parts).encode()).hexdigest()
+
     @property
     def route(self) -> tuple[str | None, str | None, str | None]:
         return (self.qt_category, self.qt_method, self.scene)
@@ -98,11 +104,11 @@ def item_specs(catalog: RuleCatalog, clock: RunClock, rule_ids: DataFrame) -> li
 
 
 def rule_plan(
-    catalog: RuleCatalog, clock: RunClock, rule_ids: DataFrame
+    catalog: RuleCatalog, clock: RunClock, rule_ids: DataFrame, windows: DataFrame | None = None
 ) -> tuple[list, list[ItemSpec]]:
     """Preflight rows of the given rules and their items, fetched in one job."""
     ids = rule_ids.select("rule_id").distinct()
-    validated, windows = validated_items(catalog), rule_window(catalog)
+    validated, windows = validated_items(catalog), rule_window(catalog) if windows is None else windows
     checks = rule_preflight(catalog, validated, windows).join(ids, "rule_id", "left_semi")
     specs = item_spec_frame(catalog, clock, ids, validated, windows)
     joined = checks.withColumnRenamed("problem", "rule_problem").join(specs, "rule_id", "left")
@@ -264,6 +270,25 @@ def _rule_ids(catalog: RuleCatalog, rule_name: str) -> DataFrame:
     return catalog.rules.where(F.col("rule_name") == F.lit(rule_name)).select("rule_id")
 
 
+def rule_specs(
+    catalog: RuleCatalog, rule_name: str, clock: RunClock, window: Window | None = None
+) -> list[ItemSpec]:
+    """The items of the rule(s) named exactly ``rule_name``, if all of them may run.
+
+    ``window`` takes the place of the stored windows.
+    """
+    ids = _rule_ids(catalog, rule_name)
+    windows = None if window is None else ids.select(
+        "rule_id", F.lit(window.start).alias("start_date"), F.lit(window.end).alias("end_date"), F.lit(False).alias("defaulted"))
+    checks, specs = rule_plan(catalog, clock, ids, windows)
+    if not checks:
+        raise RuleRejected(f"no rule is named {rule_name!r}")
+    refused = [f"rule {r['rule_id']}: {r['problem']}" for r in checks if not r["runnable"]]
+    if refused:
+        raise RuleRejected("; ".join(refused))
+    return specs
+
+
 def run_rule(
     spark: SparkSession,
     catalog: RuleCatalog,
@@ -278,12 +303,7 @@ def run_rule(
     item must plan; otherwise :class:`RuleRejected` is raised before any write.
     """
     clock = clock or RunClock.now()
-    checks, specs = rule_plan(catalog, clock, _rule_ids(catalog, rule_name))
-    if not checks:
-        raise RuleRejected(f"no rule is named {rule_name!r}")
-    refused = [f"rule {r['rule_id']}: {r['problem']}" for r in checks if not r["runnable"]]
-    if refused:
-        raise RuleRejected("; ".join(refused))
+    specs = rule_specs(catalog, rule_name, clock)
     return run_items(spark, specs, store, clock, resume)
 
 
