@@ -34,8 +34,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Sixteen shuffled shards, with each document's place in them."""
-    written = sharding.write_shards(docs, scratch_path(spark, "shards"))
+    """Sixteen shuffled shards, with each document's place in them.
+
+    Columns that are already called ``shard`` or ``slot`` give way.
+    """
+    written = sharding.write_shards(docs.drop("shard", "slot"), scratch_path(spark, "shards"))
     return written.select("document.*", "shard", "slot")
 
 
@@ -53,6 +56,7 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = load_table(spark, base_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, "pipeline", name.replace(" ", "-"))
-        stage(spark, docs, base_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        kept = stage(spark, docs, base_dir)
+        kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs
