@@ -2,8 +2,9 @@
 
 Each source is a queue of its documents in seeded random order, repeated up to ``max_repeats``
 times. A copy's virtual finish time is the source's cumulative words up to and including it,
-divided by the source's target. Serving copies in order of finish time and stopping when the
-budget of words is spent gives every source its share.
+divided by the source's target. Copies are served in order of virtual time. The targets add up to the
+budget of words, so it is spent at time 1. The copy under way then is finished if over half of it lies
+before, so a source misses its target by half a document at most, unless its documents run out.
 
 A running sum over a whole source would be one task. Here documents fall into hash ranges; range
 totals are summed first, then each range runs on its own from its offset. A document longer than
@@ -21,7 +22,7 @@ from qualitas.session import shared_dir
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-#: Hash ranges of a source, and slots of virtual time, are two to this power.
+#: Hash ranges of a source are two to this power.
 RANGE_BITS = 12
 
 
@@ -73,31 +74,13 @@ def _finish(epoch: Column) -> Column:
     return (F.col("done_") + epoch * F.col("queue_")) / F.col("target")
 
 
-def _copies(cutoff: float | None, max_repeats: int) -> Column:
-    """How many copies of the row finish by ``cutoff``."""
-    if cutoff is None:
-        return F.lit(0)
-    return sum((F.when((_served() > 0) & (_finish(F.lit(e)) <= cutoff), 1).otherwise(0) for e in range(max_repeats)), F.lit(0))
+def _copies(max_repeats: int) -> Column:
+    """How many copies of the row are served: those half done by virtual time 1."""
+    half = F.col("size_") / (2 * F.col("target"))
+    return sum((F.when((_served() > 0) & (_finish(F.lit(e)) - half <= 1), 1).otherwise(0) for e in range(max_repeats)), F.lit(0))
 
 
-def _cutoff(timed: DataFrame, budget: int, max_repeats: int) -> float | None:
-    """Finish time of the last copy that fits the budget, found by one slot of virtual time."""
-    slots = 1 << RANGE_BITS
-    served = timed.filter(_served() > 0).select(
-        F.explode(F.array(*[_finish(F.lit(e)) for e in range(max_repeats)])).alias("finish"), "size_"
-    ).withColumn("slot", F.floor(F.least(F.col("finish"), F.lit(2.0)) * (slots // 2)))
-    totals = served.groupBy("slot").agg(F.sum("size_").alias("words"))
-    through = totals.withColumn("through", F.sum("words").over(Window.orderBy("slot")))
-    last = through.filter(F.col("through") >= budget).agg(F.min(F.struct("slot", "through", "words")).alias("s")).first()["s"]
-    if last is None:
-        return served.agg(F.max("finish")).first()[0]
-    order = Window.partitionBy("slot").orderBy("finish", "size_").rowsBetween(Window.unboundedPreceding, 0)
-    inside = served.filter(F.col("slot") == last["slot"]).withColumn("running", F.sum("size_").over(order) + (last["through"] - last["words"]))
-    fits = inside.filter(F.col("running") <= budget).agg(F.max("finish")).first()[0]
-    return fits if fits is not None else served.filter(F.col("slot") < last["slot"]).agg(F.max("finish")).first()[0]
-
-
-def _plan(docs: DataFrame, weights, max_repeats, seed) -> tuple[DataFrame, DataFrame, float | None]:
+def _plan(docs: DataFrame, weights, max_repeats, seed) -> tuple[DataFrame, DataFrame]:
     shared_dir(docs.sparkSession)
     light = _queued(docs.select("doc_id", "source", "text"), F.col("doc_id"), F.col("source"), whole_text(), seed).drop("text", "source").checkpoint()
     targets = source_targets(light, weights, max_repeats)
@@ -105,24 +88,23 @@ def _plan(docs: DataFrame, weights, max_repeats, seed) -> tuple[DataFrame, DataF
     source = Window.partitionBy("source_")
     earlier = source.orderBy("range_").rowsBetween(Window.unboundedPreceding, -1)
     ranges = sums.withColumns({"offset_": F.coalesce(F.sum("words_").over(earlier), F.lit(0)), "queue_": F.sum("words_").over(source)})
-    ranges = ranges.drop("words_").checkpoint()
-    timed = _timed(light, ranges)
-    budget = light.agg(F.sum("size_")).first()[0] or 0
-    return timed, ranges, _cutoff(timed, budget, max_repeats)
+    # By both keys, so that a large source is spread over tasks when its rows join their ranges.
+    ranges = ranges.drop("words_").repartition("source_", "range_").checkpoint()
+    return _timed(light, ranges), ranges
 
 
 def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
     """Per document: size, its source's size and target, and the copies and words the mix takes."""
-    timed, _, cutoff = _plan(docs, weights, max_repeats, seed)
-    return timed.withColumn("copies", _copies(cutoff, max_repeats)).select(
+    timed, _ = _plan(docs, weights, max_repeats, seed)
+    return timed.withColumn("copies", _copies(max_repeats)).select(
         "doc_id", F.col("size_").alias("size"), "source_size", "target", "copies", (F.col("size_") * F.col("copies")).cast("long").alias("taken")
     )
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
     """The mix itself: the rows of ``docs``, repeated as planned, in order of virtual finish time."""
-    _, ranges, cutoff = _plan(docs, weights, max_repeats, seed)
+    _, ranges = _plan(docs, weights, max_repeats, seed)
     rows = _queued(packed(docs), F.col("document.doc_id"), F.col("document.source"), whole_text("document.text"), seed)
-    timed = _timed(rows, ranges).filter(_copies(cutoff, max_repeats) > 0)
-    served = timed.withColumn("epoch_", F.explode(F.sequence(F.lit(0), _copies(cutoff, max_repeats) - 1)))
+    timed = _timed(rows, ranges).filter(_copies(max_repeats) > 0)
+    served = timed.withColumn("epoch_", F.explode(F.sequence(F.lit(0), _copies(max_repeats) - 1)))
     return unpacked(served.orderBy(_finish(F.col("epoch_"))))

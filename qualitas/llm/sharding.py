@@ -58,5 +58,7 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 7, bucket_byt
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 7, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Write the shuffled shards below ``path``, one folder per shard, and return what was written."""
-    shuffled_shards(docs, shards, seed, bucket_bytes).write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    shuffled = shuffled_shards(docs, shards, seed, bucket_bytes)
+    shuffled.write.partitionBy("shard").parquet(path)
+    # With its schema, because no rows leave no files.
+    return docs.sparkSession.read.schema(shuffled.schema).parquet(path)

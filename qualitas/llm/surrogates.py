@@ -93,9 +93,10 @@ def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` with surrogates in ``text``, plus ``n_entities``.
 
-    Only texts with personal data are shuffled, and by content, so equal texts are worked once.
+    Only texts with personal data are shuffled, and by content, so equal texts are worked once. A column
+    that is already called ``n_entities`` gives way.
     """
-    text = F.col("document.text")
+    docs, text = docs.drop("n_entities"), F.col("document.text")
     rows, has = packed(docs), F.coalesce(text.rlike(ANY), F.lit(False))
     found = rows.filter(has).withColumn("blob", F.sha2(text, 256))
     listed = found.select("blob", F.posexplode(F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("place", "entity")).distinct()
