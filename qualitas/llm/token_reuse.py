@@ -42,9 +42,9 @@ GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.ui
 #: Bytes of text a task works on at once.
 BATCH_BYTES = 1 << 20
 #: Distinct words that a task remembers.
-MAX_WORDS = 200_000
+MAX_WORDS = 400_000
 #: A word with the white space before it, or white space at the end.
-WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
+WORD = re.compile(r"\s*\S+|\s+", re.ASCII)
 
 
 class Encoder:
