@@ -7,9 +7,10 @@ have equal anchors. The windows around one anchor make a segment, and segments w
 once are dropped. The others meet by anchor in run-compressed indexes (:mod:`run_index`), which
 mark the windows that repeat.
 
-Equal segments enter an index once, with their number of copies. An anchor
-with very many different segments is split: its windows are divided by their distance to the anchor,
-and each part is keyed by the bytes that all its windows share, until the parts are small.
+Equal segments enter an index once, with their number of copies. Their text is kept once; each copy is
+only a place. If the different segments of an anchor are too long for one index, they are
+split: their windows are divided by their distance to the anchor, and each part is keyed by the
+bytes that all its windows share, until the parts are small.
 
 NULL texts are empty. Texts under 200 bytes are never cut. Equal rows are copies of each other.
 """
@@ -17,6 +18,8 @@ NULL texts are empty. Texts under 200 bytes are never cut. Equal rows are copies
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +33,8 @@ from qualitas.session import scratch_path, shared_dir
 
 LENGTH = 200
 ANCHOR = 32
-#: Bytes of segments in one index.
+#: Bytes of segments in one index. One anchor's segments are split beyond that.
 INDEX_BYTES = 1 << 19
-#: Different segments of one anchor beyond which it is split.
-MAX_SEGMENTS = 20_000
 #: Longest stretch of text hashed at once.
 PIECE = 1 << 20
 
@@ -87,18 +88,24 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments around the wanted anchors: where they start, how far before the anchor, and their bytes."""
-    anchors = Anchors()
+    """Segments around the wanted anchors: where they start, how far before the anchor, and their bytes.
+
+    Bytes that the task has given before are left out; the digest stands for them.
+    """
+    anchors, given = Anchors(), set()
     for batch in batches:
         out = []
         for row, text, wanted in zip(batch.column("row").to_pylist(), _bytes(batch), batch.column("anchors")):
             found = anchors.of(text)
             for k in np.flatnonzero(np.isin(found[0], wanted.values.to_numpy())):
                 key, place, first, last = (int(f[k]) for f in found)
-                out.append((key, row, first, place - first, text[first:last + LENGTH]))
-        columns = list(zip(*out)) or [()] * 5
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["key", "row", "first", "reach", "segment"])
+                segment, reach = text[first:last + LENGTH], place - first
+                digest = blake2b(segment, digest_size=16, salt=reach.to_bytes(4, "little")).digest()
+                out.append((key, row, first, reach, digest, None if digest in given else segment))
+                given.add(digest)
+        columns = list(zip(*out)) or [()] * 6
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["key", "row", "first", "reach", "digest", "segment"])
 
 
 def _index(part: pa.Table) -> pa.Table:
@@ -127,7 +134,8 @@ def _index(part: pa.Table) -> pa.Table:
 def _split(segments: DataFrame, width: int) -> DataFrame:
     """Divide each segment's windows by their distance to the anchor, in parts of ``width``.
 
-    The new key is a hash of the bytes that every window of the part covers.
+    The new key is a hash of the bytes that every window of the part covers. ``whole`` is the
+    digest of the segment, and ``offset`` where the part starts in it.
     """
     windows = F.length("segment") - (LENGTH - 1)
     nearest = F.col("reach") - windows + 1
@@ -137,54 +145,57 @@ def _split(segments: DataFrame, width: int) -> DataFrame:
     # Places count from the segment's start: a window at distance d starts at reach - d.
     inner = (F.col("reach") - F.col("part") * width).cast("int")
     shared = F.substring("segment", inner + 1, F.lit(LENGTH - width + 1))
-    return parts.select(
-        F.xxhash64("key", "part", shared).alias("key"), "row", (F.col("first") + F.col("reach") - far).cast("int").alias("first"), far.alias("reach"),
-        F.substring("segment", F.col("reach") - far + 1, far - near + LENGTH).alias("segment"),
+    parts = parts.select(
+        F.xxhash64("key", "part", shared).alias("key"), F.col("digest").alias("whole"), (F.col("reach") - far).alias("offset"), far.alias("reach"),
+        "copies", F.substring("segment", F.col("reach") - far + 1, far - near + LENGTH).alias("segment"),
     )
+    return parts.withColumn("digest", F.unhex(F.md5(F.concat(F.encode(F.concat_ws(",", "key", "reach"), "UTF-8"), F.col("segment")))))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written to the shared folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def repeated_runs(docs: DataFrame, max_segments: int = MAX_SEGMENTS) -> DataFrame:
+def repeated_runs(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Per ``row`` (hash of id and text) with repeats: ``runs`` of bytes to remove, in any order."""
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").filter(F.octet_length("text") >= LENGTH)
-    listed = texts.mapInArrow(_list_anchors, "row bigint, anchor bigint")
+    listed = _stored(texts.mapInArrow(_list_anchors, "row bigint, anchor bigint"), "anchors")
     repeated = listed.groupBy("anchor").count().filter("count > 1").select("anchor")
     wanted = listed.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
     texts, _ = by_key(texts, wanted, "row")
-    pieces = "key bigint, row bigint, first int, reach int, segment binary"
-    segments = texts.join(wanted, "row").mapInArrow(_cut_segments, pieces)
+    cut = _stored(texts.join(wanted, "row").mapInArrow(_cut_segments, "key bigint, row bigint, first int, reach int, digest binary, segment binary"), "segments")
+    places = cut.select("row", "first", "digest")
+    segments = cut.groupBy("key", "digest", "reach").agg(F.count("*").alias("copies"), F.first("segment", ignorenulls=True).alias("segment"))
 
     found, width = [], LENGTH - ANCHOR + 1
     while True:
-        path = scratch_path(spark, "repeated-segments")
-        segments.withColumn("digest", F.sha2("segment", 256)).write.option("compression", "zstd").parquet(path)
-        segments = spark.read.parquet(path)
-        different = segments.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.first("segment").alias("segment"))
-        sizes = segments.groupBy("key", "digest").count().groupBy("key").agg(F.count("*").alias("different"), F.sum("count").alias("all"))
-        large = sizes.filter((F.col("different") > max_segments) & F.lit(width > 1)).select("key")
-        more = not large.isEmpty()
-        if more or found:
-            alone = sizes.filter(F.col("all") == 1).select("key")
-            different = different.join(large.unionByName(alone), "key", "left_anti")
+        segments = _stored(segments, "different-segments")
+        sizes = segments.groupBy("key").agg(F.sum(F.length("segment")).alias("bytes"), F.sum("copies").alias("places"))
+        large = sizes.filter((F.col("bytes") > index_bytes) & F.lit(width > 1)).select("key")
+        small = segments.join(sizes.filter((F.col("places") == 1) | (F.col("bytes") > index_bytes) & F.lit(width > 1)).select("key"), "key", "left_anti")
         total = segments.agg(F.sum(F.length("segment"))).first()[0] or 0
         parts = max(1, total // (4 * INDEX_BYTES))
-        marked = different.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts))).groupBy("part").applyInArrow(
-            _index, "digest string, runs array<struct<start:int,end:int>>").filter(F.size("runs") > 0)
-        places = segments.select("row", "first", "digest")
+        # Stored, so that the indexes are built once whatever later joins do.
+        marked = _stored(small.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts))).groupBy("part").applyInArrow(
+            _index, "digest binary, runs array<struct<start:int,end:int>>").filter(F.size("runs") > 0), "repeated-windows")
         found.append(places.join(marked, "digest").select("row", F.transform(
             "runs", lambda r: F.struct((r["start"] + F.col("first")).alias("start"), (r["end"] + F.col("first")).alias("end"))).alias("runs")))
-        if not more:
+        if large.isEmpty():
             break
         width = -(-width // 2)
-        segments = _split(segments.join(large, "key", "left_semi"), width)
-    runs = found[0]
-    for more in found[1:]:
-        runs = runs.unionByName(more)
+        pieces = _split(segments.join(large, "key", "left_semi"), width)
+        places = places.withColumnRenamed("digest", "whole").join(pieces.select("whole", "offset", "digest"), "whole").select(
+            "row", (F.col("first") + F.col("offset")).alias("first"), "digest").checkpoint()
+        segments = pieces.groupBy("key", "digest", "reach").agg(F.sum("copies").alias("copies"), F.first("segment").alias("segment"))
+    runs = reduce(DataFrame.unionByName, found)
     return runs.groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs")).checkpoint()
 
 
-def without_repeats(docs: DataFrame, max_segments: int = MAX_SEGMENTS) -> DataFrame:
+def without_repeats(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Per document: ``doc_id``, its bytes ``kept``, ``n_bytes`` before, and the removed ``spans``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +215,7 @@ def without_repeats(docs: DataFrame, max_segments: int = MAX_SEGMENTS) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["doc_id", "n_bytes", "kept", "spans"])
 
-    runs = repeated_runs(docs, max_segments)
+    runs = repeated_runs(docs, index_bytes)
     touched, whole = by_key(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text"), runs, "row")
     rows = touched.join(runs, "row", "left").unionByName(whole.withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType)))
     schema = docs.select("doc_id").schema.simpleString()[7:-1] + ", n_bytes bigint, kept binary, spans array<struct<start:int,end:int>>"

@@ -47,18 +47,24 @@ class RunIndex:
         for k in range(PACKED):
             key = (key << 9) | np.where(self.left > k, padded[k:k + self.size], 0)
         self.levels, length = [], PACKED
+        order = np.argsort(key)
+        tied, ranked = np.arange(self.size), key[order]
+        rank = np.empty(self.size, np.int32)
         while True:
-            order = np.argsort(key)
-            ranked = key[order]
+            # Equal suffixes take the place of their first one. Only they are sorted further.
             new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-            rank = np.empty(self.size, np.int64)
-            rank[order] = np.cumsum(new) - 1
-            self.levels.append((length, rank.astype(np.int32)))
-            if new.all():
+            rank[order[tied]] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
+            self.levels.append((length, rank.copy()))
+            tied = tied[~(new & np.append(new[1:], True))]
+            if not len(tied):
                 return order
+            place = order[tied]
             # A suffix that ends before its second half is placed by its string instead.
-            after = np.minimum(np.arange(self.size) + length, self.size - 1)
-            key = rank * (self.size + len(self.lengths)) + np.where(self.left > length, rank[after] + len(self.lengths), self.owner)
+            after = np.minimum(place + length, self.size - 1)
+            second = np.where(self.left[place] > length, rank[after] + len(self.lengths), self.owner[place])
+            key = rank[place].astype(np.int64) * (self.size + len(self.lengths)) + second
+            by_key = np.argsort(key)
+            order[tied], ranked = place[by_key], key[by_key]
             length *= 2
 
     def _matched(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:

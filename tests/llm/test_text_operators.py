@@ -96,7 +96,7 @@ def test_a_bad_vote_never_speaks_for_a_text(spark):
     assert all(p[k | 1 << i] < p[k] for k in range(128) for i in range(5) if not k >> i & 1)
 
 
-@pytest.mark.parametrize("most", [repeats.MAX_SEGMENTS, 1])
+@pytest.mark.parametrize("most", [repeats.INDEX_BYTES, 1])
 def test_repeated_passages_go(docs, most):
     texts = [(i, t.encode()) for i, t in pairs(docs)]
     counts = Counter(t[k:k + 200] for _, t in texts for k in range(len(t) - 199))
