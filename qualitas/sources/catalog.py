@@ -112,11 +112,13 @@ def is_json_object(text: Column) -> Column:
     """Column test: the whole text is one JSON object.
 
     Spark's JSON functions stop after the first value and accept single quotes. Read as the inside
-    of an array, the text must be valid throughout and give exactly one element.
+    of an array, the text must be valid throughout and give exactly one element. Text that closes
+    the array itself fails as the inside of an object.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     one_object = F.schema_of_variant(listed).startswith("ARRAY<OBJECT")
-    return F.coalesce(one_object & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
+    nested = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return F.coalesce(one_object & nested.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
 
 
 def decode_columns(method_text: Column) -> list[Column]:
