@@ -40,9 +40,9 @@ CHUNK = 1024
 REACH = 32
 GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 #: Bytes of text a task works on at once.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 #: Distinct words that a task remembers.
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
 #: A word with the white space before it, or white space at the end.
 WORD = re.compile(r"\s*\S+|\s+", re.ASCII)
 
