@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qualitas.plans.drafts import draft_items
 from qualitas.plans.records import RunClock, run_stamp
 from qualitas.plans.runner import ItemSpec, item_specs
 from qualitas.sources import catalog as cat
 from qualitas.sources.sample import prior_window_sample, sql_sample, windowed_sample
-from qualitas.sources.warehouse import WAREHOUSE_TABLES, register_tables
+from qualitas.sources.warehouse import WAREHOUSE_TABLES, load_table, register_tables
 
 AUDIT_RULE = "trade_daily_audit"
 SYNC_RULE_ITEM = 14
@@ -99,3 +100,8 @@ def watch_prior_window_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     register_tables(spark, base_dir, WAREHOUSE_TABLES)
     spec = catalog_item(spark, base_dir, WATCH_WAVE_ITEM, RunClock.at_utc(AUDIT_RUN_TIME))
     return prior_window_sample(spark, spec.qt_content, spec.window)
+
+
+def warehouse_item_drafts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule items for the warehouse tables, drafted from their data."""
+    return draft_items({name: load_table(spark, base_dir, name) for name in WAREHOUSE_TABLES})

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from qualitas.functions.dates import calendar_spine, make_window, shift_date_key
 from qualitas.operators.duplicates import duplicate_keys
+from qualitas.operators.history import with_earlier_median
 from qualitas.operators.outliers import quartiles
-from qualitas.operators.range import range_constant, range_fluctuation
+from qualitas.operators.range import range_constant, range_expression, range_fluctuation
 from qualitas.operators.ranking import rank_align
 from qualitas.plans.assessment import assessment_by, verdict
 from qualitas.sources.warehouse import MERCHANT_DAILY, load_table
@@ -98,3 +99,13 @@ def merchant_master_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
         "merchant_id", "merchant_name", "merchant_status", "updated_time"
     )
     return duplicate_keys(master, "merchant_id")
+
+
+def merchant_gmv_departures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each merchant's daily gmv against the median of its own earlier days, within 0.5x to 1.5x.
+
+    Only the latest report of a merchant and day counts.
+    """
+    reports = _daily(spark, base_dir).groupBy("merchant_id", "dt").agg(F.max_by(F.struct("gmv"), "report_time")["gmv"].alias("gmv"))
+    usual = with_earlier_median(reports, "merchant_id", "dt", "gmv", "usual_gmv")
+    return range_expression(usual, "gmv", "usual_gmv", *GMV_SWING).drop("basis")

@@ -10,16 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitas.functions.dates import normalize_date_key, shift_key
+from qualitas.functions.dates import day_key_is_valid, normalize_date_key, shift_key
 from qualitas.functions.formulas import bound_columns
 from qualitas.functions.packing import sample_json
+from qualitas.labels import is_failure
+from qualitas.operators.baselines import day_summaries, outliers_by_baseline, past_baselines, store_summaries, stored_summaries
 from qualitas.operators.common import sized_broadcast
 from qualitas.operators.duplicates import duplicate_key_groups, duplicate_keys, duplicate_rows
+from qualitas.operators.hotspots import failure_hotspots
 from qualitas.operators.nulls import null_check, null_profile
 from qualitas.operators.outliers import outlier_iqr
 from qualitas.operators.range import range_constant, range_expression, range_fluctuation
 from qualitas.operators.ranking import distinct_with_positions
 from qualitas.plans.assessment import assessment_by, overall_assessment
+from qualitas.session import scratch_path
 from qualitas.sources.warehouse import MERCHANT_PROFILE, TRADE_FLOW, load_table
 
 AMOUNT_LIMITS = (0.0, 50000.0)
@@ -166,3 +170,35 @@ def trade_amount_fluctuation_hourly(spark: SparkSession, base_dir: str) -> DataF
     current = feed.where(F.col("hr") == FLUCTUATION_HOUR).select("amount")
     prior = feed.where(F.col("hr") == prior_hour).select("amount")
     return range_fluctuation(current, prior, "amount", *AMOUNT_SWING)
+
+
+def trade_amounts_against_past_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each load day's amounts against the quartiles of the 30 days before it.
+
+    The days' summaries are stored first. A later run needs to add only the new day's summary and
+    read its rows.
+    """
+    feed = _feed(spark, base_dir, "dt", "amount").select(normalize_date_key(F.col("dt")).alias("period"), "amount")
+    feed = feed.where(day_key_is_valid(F.col("period")))
+    path = scratch_path(spark, "amount-summaries")
+    store_summaries(day_summaries(feed, "amount"), path)
+    return outliers_by_baseline(feed, "amount", past_baselines(stored_summaries(spark, path)))
+
+
+HOTSPOT_DIMENSIONS = ("merchant_id", "currency", "channel", "status", "dt")
+
+
+def trade_failure_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failing rows of five checks by merchant, currency, channel, status and load day."""
+    checks = {
+        "duplicate_keys": lambda df: duplicate_keys(df, "trade_id").drop("num"),
+        "range_constant": lambda df: range_constant(df, ["amount", "fee"], *AMOUNT_LIMITS),
+        "range_expression": lambda df: range_expression(df, "fee", "amount", *FEE_FORMULAS),
+        "null_check": lambda df: null_check(df, "account_no"),
+        "outlier_iqr_exact": lambda df: outlier_iqr(df, "amount", relative_error=0.0),
+    }
+    feed = _feed(spark, base_dir, "trade_id", "amount", "fee", "account_no", *HOTSPOT_DIMENSIONS)
+    feed = feed.withColumn("dt", normalize_date_key(F.col("dt")))
+    for name, check in checks.items():
+        feed = check(feed).withColumn(name, is_failure(F.col("result"))).drop("result", "basis")
+    return failure_hotspots(feed, list(checks), HOTSPOT_DIMENSIONS)
