@@ -1,6 +1,7 @@
 """Replacing personal data with keyed surrogates of the same kind and format.
 
-Detected are e-mail and IP addresses, phone and card numbers, and names after a title. A surrogate
+Detected are e-mail and IP addresses, phone and card numbers, and names after a title. Such a name
+is then replaced throughout its text, with or without a title. A surrogate
 keeps the length, the punctuation, the script and case of each letter, and a name's last letter,
 which carries its gender in most languages. It depends on a secret key and the entity alone, so
 the same entity reads the same everywhere. A check over all distinct entities draws again where
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from qualitas.llm.text import packed
 from qualitas.session import shared_dir
 
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|господин|госпожа"
+TITLES = "Mr|Mrs|Ms|Miss|Dr|Doctor|Prof|Professor|Sir|Sr|Sra|Mme|Mlle|Herr|Frau|Monsieur|Madame|Señor|Señora|господин|госпожа"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -31,8 +32,9 @@ PATTERNS = {
 ORDER = ("email", "ip", "card", "phone", "name")
 ANY = "|".join(f"(?:{PATTERNS[k]})" for k in ORDER)
 #: A character is replaced by one of its own class. All others stay.
-CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-           "аеиоу", "бвгджзклмнпрстфхцчш", "АЕИОУ", "БВГДЖЗКЛМНПРСТФХЦЧШ")
+LOWER = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áàâãäåéèêëíìîïóòôõöøúùûüý", "çćčñńňšśşžźżřłğ",
+         "аеиоу", "бвгджзклмнпрстфхцчшщй", "ыэюяёіїє", "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ")
+CLASSES = ("0123456789", *LOWER, *map(str.upper, LOWER))
 
 
 def _kind(entity: Column) -> Column:
@@ -90,20 +92,28 @@ def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
             "entity", (F.col("attempt") + again.cast("int")).alias("attempt"))
 
 
+def _everywhere(text: Column) -> Column:
+    """The pattern of all entities of a text: :data:`ANY`, and every mention of a name that has a title once."""
+    names = F.array_distinct(F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)))
+    mentions = F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+    return F.when(F.size(names) > 0, mentions).otherwise(ANY)
+
+
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` with surrogates in ``text``, plus ``n_entities``.
 
-    Only texts with personal data are shuffled, and by content, so equal texts are worked once. A column
+    Only texts with personal data are written and shuffled, and by content, so equal texts are worked once. A column
     that is already called ``n_entities`` gives way.
     """
     docs, text = docs.drop("n_entities"), F.col("document.text")
     rows, has = packed(docs), F.coalesce(text.rlike(ANY), F.lit(False))
-    found = rows.filter(has).withColumn("blob", F.sha2(text, 256))
-    listed = found.select("blob", F.posexplode(F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("place", "entity")).distinct()
+    shared_dir(docs.sparkSession)
+    found = rows.filter(has).withColumns({"blob": F.sha2(text, 256), "pattern": _everywhere(text)}).checkpoint()
+    listed = found.select("blob", F.posexplode(F.regexp_extract_all(text, F.col("pattern"), F.lit(0))).alias("place", "entity")).distinct().checkpoint()
     known = entity_surrogates(listed.select("entity").distinct(), key)
     replaced = listed.join(known, "entity").groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
     filled = F.array_join(F.flatten(F.zip_with(
-        F.split(text, ANY), F.col("new.surrogate"), lambda gap, new: F.array(gap, F.coalesce(new, F.lit("")))
+        F.split(text, F.col("pattern")), F.col("new.surrogate"), lambda gap, new: F.array(gap, F.coalesce(new, F.lit("")))
     )), "")
     changed = found.join(replaced, "blob").select(F.col("document").withField("text", filled).alias("document"), F.size("new").cast("long").alias("n_entities"))
     clean = rows.filter(~has).select("document", F.lit(0).cast("long").alias("n_entities"))

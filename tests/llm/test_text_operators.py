@@ -174,6 +174,21 @@ def test_surrogates_hide_and_tell_apart(spark, docs):
     assert surrogates.with_surrogates(docs, "key").count() == docs.count()
 
 
+def test_names_are_hidden_wherever_they_stand(spark):
+    # Invented people.
+    texts = ["Mrs Ivanova wrote. Later Ivanova left, and Ivanovas stayed.", "Mr Παπαδόπουλος came.", "Herr Öztürk met Dr Smith; Öztürk, Smith and Smithers agreed.",
+             "Ivanova without a title", "Dr Smith: smith@mail.example.com"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_entities"]) for r in surrogates.with_surrogates(rows, "key").collect()}
+    first, later = re.fullmatch(r"Mrs (\w+) wrote. Later (\w+) left, and Ivanovas stayed.", got[0][0]).groups()
+    assert first == later != "Ivanova" and got[0][1] == 2
+    greek = re.fullmatch(r"Mr ([Α-Ω][α-ωά-ώ]+ς) came.", got[1][0])[1]
+    assert len(greek) == 12 and sum(a == b for a, b in zip(greek, "Παπαδόπουλος")) < 8
+    a, b, c, d = re.fullmatch(r"Herr (\w+) met Dr (\w+); (\w+), (\w+) and Smithers agreed.", got[2][0]).groups()
+    assert (a, b) == (c, d) and not {"Öztürk", "Smith"} & {a, b}
+    assert got[3] == (texts[3], 0) and got[4][0].startswith(f"Dr {b}: ") and got[4][1] == 2
+
+
 def test_toxicity_on_held_out_documents(spark, sf001, docs):
     read = lambda name: spark.read.parquet(sf001.replace("sf0.01", "sf0.1") + f"/{name}.parquet")
     scores = toxicity.toxicity_scores(read("documents"), read("labels")).join(read("labels"), "doc_id").where("held_out")
