@@ -24,6 +24,18 @@ def test_jdbc_append_keeps_existing_rows_and_scans_subqueries(spark):
     assert parts.rdd.getNumPartitions() == 4 and parts.count() == 10000
 
 
+def test_a_skewed_table_is_read_in_even_parts(spark):
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex};create=true"
+    ids = [*range(-500, 3500), *[77] * 1500, *(10**12 + i * 10**9 for i in range(100)), None, None]
+    jdbc_append(spark.createDataFrame([(i,) for i in ids], "ID bigint"), url, "skewed", DERBY)
+    read = jdbc_scan(spark, url, "(select id from skewed) t", DERBY, partition_column="ID", partitions=8)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert 5 <= len(sizes) <= 10 and sorted(sizes)[-2] <= 1.6 * len(ids) / 8 and max(sizes) < 1500 + len(ids) / 8
+    assert sorted(r.ID or 0 for r in read.collect()) == sorted(i or 0 for i in ids)
+    nothing = jdbc_scan(spark, url, "(select id from skewed where id < -900) t", DERBY, partition_column="ID", partitions=8)
+    assert nothing.count() == 0
+
+
 def test_checks_stay_in_the_jvm_and_prune_columns(spark, sf001):
     for job in (trade_checks.trade_amount_fee_range, trade_checks.trade_fee_within_amount_bounds,
                 trade_checks.trade_duplicate_ids, trade_checks.trade_amount_outliers):
