@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from qualitas.llm.text import packed
 
 BUCKET_BYTES = 16 << 20
+#: Parts of a shard that are measured before buckets are formed.
+CELLS = 1 << 12
 
 
 def shard_of(doc_id: Column, shards: int, seed: int = 7) -> Column:
@@ -34,26 +36,27 @@ def _text_bytes(name: str) -> Column:
 def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 7, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Columns ``document`` (the row), ``shard`` and ``slot``, its gapless place in the shard from 0.
 
-    Buckets are formed from the total size of the texts, so each holds about ``bucket_bytes``.
+    A second hash deals each shard's rows over ``CELLS`` cells, and neighbouring cells form a bucket of about
+    ``bucket_bytes``. One pass measures the cells, another moves the rows.
     """
-    total = docs.select(F.sum(_text_bytes("text"))).first()[0] or 0
-    per_shard = max(1, -(-total // (shards * bucket_bytes)))
     spread = F.xxhash64(F.lit(seed + 1), F.col("document.doc_id"), F.col("document.text"))
-    placed = packed(docs).withColumns({"shard": shard_of(F.col("document.doc_id"), shards, seed), "bucket": F.pmod(spread, F.lit(per_shard)), "order": spread})
-    counts = placed.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
-    earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("shard", "bucket", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
+    placed = packed(docs).withColumns({"shard": shard_of(F.col("document.doc_id"), shards, seed), "cell": F.pmod(spread, F.lit(CELLS)), "order": spread})
+    cells = placed.groupBy("shard", "cell").agg(F.count("*").alias("rows"), F.sum(_text_bytes("document.text")).alias("bytes"))
+    earlier = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    before = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("rows", "bytes")}
+    cells = cells.select("shard", "cell", before["rows"].alias("offset"), F.floor(before["bytes"] / bucket_bytes).alias("bucket"))
+    buckets = cells.withColumn("offset", F.min("offset").over(Window.partitionBy("shard", "bucket")))
 
     def fisher_yates(bucket: pa.Table) -> pa.Table:
         # Rows first take a fixed order, so that a repeated task shuffles them alike.
-        bucket = bucket.take(pa.compute.sort_indices(bucket, sort_keys=[("order", "ascending")]))
+        ordered = pa.compute.sort_indices(bucket, sort_keys=[("order", "ascending")])
         shard, number, offset = (bucket[k][0].as_py() for k in ("shard", "bucket", "offset"))
         order = np.random.default_rng([seed, shard, number]).permutation(bucket.num_rows)
-        out = bucket.select(["document", "shard"]).take(pa.array(order))
+        out = bucket.select(["document", "shard"]).take(ordered.take(pa.array(order)))
         return out.append_column("slot", pa.array(np.arange(offset, offset + len(order)), pa.int64()))
 
     schema = placed.select("document", "shard").withColumn("slot", F.lit(0).cast("long")).schema
-    return placed.join(offsets, ["shard", "bucket"]).groupBy("shard", "bucket").applyInArrow(fisher_yates, schema)
+    return placed.join(F.broadcast(buckets), ["shard", "cell"]).groupBy("shard", "bucket").applyInArrow(fisher_yates, schema)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 7, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

@@ -127,6 +127,11 @@ def test_mixed_documents_follow_the_plan(docs):
     assert mixed.columns == docs.columns and mixed.count() == plan
 
 
+def test_shards_are_planned_without_a_pass_over_the_texts(docs):
+    unreadable = docs.withColumn("text", F.raise_error(F.lit("the texts were read")).cast("string"))
+    assert sharding.shuffled_shards(unreadable, 4).columns == ["document", "shard", "slot"]
+
+
 def test_shards_hold_every_row_once(spark, docs, no_docs):
     for size in (sharding.BUCKET_BYTES, 500):
         rows = sharding.shuffled_shards(docs, 4, bucket_bytes=size).select("document.doc_id", "shard", "slot").collect()
