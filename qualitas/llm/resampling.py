@@ -120,6 +120,6 @@ def resampled(
     drawn = (weighed.agg(F.sum("fit")).first()[0] or 0) * percent // 100
     # The row number spreads repeated ids over tasks.
     order = [F.desc("fit"), F.desc("score"), F.asc_nulls_first("id"), F.asc("row")]
-    placed = order_offsets(weighed, order, "fit", offset_col="earlier")
+    placed = order_offsets(weighed, order, {"fit": "earlier"})
     rank = F.when((F.col("fit") == 1) & (F.col("earlier") < drawn), F.col("earlier") + 1)
     return placed.select("document", "n_words", "n_features", "weight", "score", rank.alias("rank"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from qualitas.functions.dates import Window
 from qualitas.functions.packing import sample_json
-from qualitas.labels import BASIS, RESULT
+from qualitas.labels import BASIS, RESULT, judgment_basis
 from qualitas.operators.compare import dataset_compare
 from qualitas.operators.duplicates import duplicate_keys, duplicate_rows
 from qualitas.operators.nulls import null_check
@@ -43,7 +43,7 @@ def _missing_by_window(spark: SparkSession, spec: ItemSpec, windows: Sequence[Wi
                  for i, w in enumerate(windows)]
         return reduce(DataFrame.unionByName, parts)
     periods = missing_periods(sql_sample(spark, spec.qt_content), spec.qt_object.strip(), whole)
-    return periods.join(bounds, F.col("period").between(F.col("__from"), F.col("__to"))).drop("__from", "__to")
+    return periods.join(F.broadcast(bounds), F.col("period").between(F.col("__from"), F.col("__to"))).drop("__from", "__to")
 
 
 def plan_item_windows(spark: SparkSession, spec: ItemSpec, windows: Sequence[Window]) -> DataFrame:
@@ -100,13 +100,15 @@ def backfill_rule(
     for at in range(0, len(planned), ITEMS_PER_WRITE):
         batch = planned[at:at + ITEMS_PER_WRITE]
         run_ids = [s.run_id(clock) for s, _ in batch for _, clock in runs]
+        # Rows of one run meet in few tasks, so that it gets few files; large runs are split again. They
+        # move before they become records, which are several times as large.
         rows = reduce(DataFrame.unionByName, [
-            checked.select(F.lit(int(s.rule_item_id)).cast("long").alias("rule_item_id"), WINDOW,
-                           sample_json(checked, (WINDOW, RESULT, BASIS)).alias("qt_sample"),
-                           F.col(RESULT).alias("qt_result"), F.col(BASIS).alias("judgment_basis"))
+            checked.drop(BASIS).hint("rebalance", WINDOW).select(
+                F.lit(int(s.rule_item_id)).cast("long").alias("rule_item_id"), WINDOW,
+                sample_json(checked, (WINDOW, RESULT, BASIS)).alias("qt_sample"),
+                F.col(RESULT).alias("qt_result"), judgment_basis(F.col(RESULT)).alias("judgment_basis"))
             for s, checked in batch])
-        # Rows of one run meet in few tasks, so that it gets few files; large runs are split again.
-        records = rows.join(stamps, ["rule_item_id", WINDOW]).select(*DETAIL_COLUMNS).hint("rebalance", "qt_hc")
+        records = rows.join(F.broadcast(stamps), ["rule_item_id", WINDOW]).select(*DETAIL_COLUMNS)
         store.write_details(records, run_ids)
         counts = store.details(run_ids).groupBy("qt_hc").agg(*assessment_columns(F.col("qt_result")))
         mine = stamps.where(F.col("rule_item_id").isin([int(s.rule_item_id) for s, _ in batch]))

@@ -158,3 +158,12 @@ def test_composite_keys_with_a_hot_leading_value(spark, ranges):
     for r in out:
         want = tuple(canon(x) for x in (r.g, r.v, r.t))
         assert all(tuple(canon(x) for x in ordered[p - 1]) == want for p in r.rn)
+
+
+def test_comparing_datasets_takes_no_join_of_their_rows(spark):
+    lhs = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, s string")
+    rhs = spark.createDataFrame([(2, None), (3, "c"), (1, "a")], "k int, s string")
+    compared = dataset_compare(lhs, rhs, ("src", "dst"))
+    assert "Join" not in compared._jdf.queryExecution().optimizedPlan().toString()
+    out = {(r.k, r.s): (r.rn_src, r.rn_dst, r.result) for r in compared.collect()}
+    assert out == {(1, "a"): ([1, 2], [1], "same"), (2, None): ([3], [2], "same"), (3, "c"): (None, [3], "different")}
