@@ -147,3 +147,28 @@ def test_sweep_survives_an_item_that_fails_while_running(spark, samples):
     report = {r.rule_item_id: r for r in run_catalog(spark, RuleCatalog(rules, items, periods), store).collect()}
     assert report[1].status == "done" and report[2].status == "error"
     assert store.overview().count() == 1
+
+
+def test_sweep_reads_a_sample_once_for_the_windows_of_many_rules(spark):
+    spark.createDataFrame([(f"202403{d:02}", float(v)) for d in range(1, 21) for v in (*range(d), 900)],
+                          "day string, amount double").createOrReplaceTempView("daily_amounts")
+    item = json.dumps({**ITEMS[3], "qtMethod": "outliersCheck", "qtObject": "amount",
+                       "qtContent": "select amount from daily_amounts where day between :startDate and :endDate"})
+
+    def sweep(rules: int) -> int:
+        catalog = RuleCatalog(
+            spark.createDataFrame([(i, f"day {i}") for i in range(1, rules + 1)], "rule_id long, rule_name string"),
+            spark.createDataFrame([(i, i, item) for i in range(1, rules + 1)], "rule_item_id long, rule_id long, method_text string"),
+            spark.createDataFrame([(i, f"202403{i:02}", f"202403{i:02}") for i in range(1, rules + 1)],
+                                  "rule_id long, start_date string, end_date string"))
+        store, group = ParquetResultStore(spark, scratch_path(spark, "test-results")), f"sweep of {rules}"
+        spark.sparkContext.setJobGroup(group, group)
+        report = run_catalog(spark, catalog, store)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        hcs = {r.qt_hc: r.rule_id for r in report.collect()}
+        held = {hcs[r.qt_hc]: r["count"] for r in store.details().groupBy("qt_hc").count().collect()}
+        assert held == {i: i + 1 for i in range(1, rules + 1)}
+        return jobs
+
+    assert sweep(20) < sweep(2) + 9
