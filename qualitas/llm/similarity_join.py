@@ -202,13 +202,16 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest id; rows without an id come last.
 
     Ids may repeat or be NULL, so rows are grouped by a number of their own. It is written with them,
-    because Spark could number them differently when it reads them again.
+    because Spark could number them differently when it reads them again. Only rows that may be dropped
+    are shuffled with their texts.
     """
     path = scratch_path(docs.sparkSession, "numbered-documents")
-    packed(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    packed(docs).withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     rows = docs.sparkSession.read.parquet(path)
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
     doc_id = F.col("document.doc_id")
     ranked = rows.select("row", F.struct(doc_id.isNull(), doc_id, "row").alias("rank")).join(groups, "row")
     kept = ranked.groupBy("component_id").agg(F.min("rank").alias("rank")).select("rank.row")
-    return unpacked(rows.join(kept, "row", "left_semi"))
+    dropped = ranked.select("row").join(kept, "row", "left_anti").checkpoint()
+    doubtful, others = by_key(rows, dropped, "row")
+    return unpacked(doubtful.join(dropped, "row", "left_anti").unionByName(others))

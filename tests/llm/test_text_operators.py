@@ -234,3 +234,18 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rows = [(1, a), (1, a), (2, a + " more"), (2, b), (None, b), (None, c), (None, c), (3, None), (3, None)]
     kept = similarity_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (3, None), (3, None)], key=str)
+
+
+def test_rows_without_near_duplicates_are_not_shuffled(spark):
+    """Rows that surely stay come in the order they were written in, not in that of a shuffle's partitions."""
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(60)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        kept = similarity_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert list(map(tuple, kept)) == rows
