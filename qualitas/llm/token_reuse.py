@@ -20,11 +20,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -48,17 +50,27 @@ WORD = re.compile(r"\s*\S+|\s+", re.ASCII)
 
 
 class Encoder:
-    """A tokenizer that remembers the tokens of words."""
+    """A tokenizer that remembers the tokens of words, also from one task of a worker to the next."""
 
     def __init__(self, vocabulary: str):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self._forget()
+        self.known: dict[str, int] = {}
+        self.ids, self.ends, self.uses = np.zeros(0, "<u4"), np.zeros(1, np.int64), np.zeros(0, np.int64)
+        #: Without a decoder of its own, a vocabulary's texts are its tokens with spaces between them.
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True) if self.tokenizer.decoder is None else 0
+        self.pieces = pa.array([self.tokenizer.id_to_token(i) for i in range(size)], pa.string())
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        """Keep only the words that came again, or none if these are most of them."""
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > MAX_WORDS // 2:
+            kept = kept[:0]
+        words, sizes = list(self.known), np.diff(self.ends)[kept]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        self.ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[kept] - ends[:-1], sizes)]
+        self.known, self.ends, self.uses = {words[k]: at for at, k in enumerate(kept)}, ends, np.zeros(len(kept), np.int64)
 
     def _learn(self, words: list[str]) -> None:
         if len(self.known) > MAX_WORDS:
@@ -74,6 +86,7 @@ class Encoder:
             ends.append(ends[-1][-1] + np.searchsorted(starts, np.cumsum([len(w) for w in row])))
             self.known.update(zip(row, range(len(self.known), len(self.known) + len(row))))
         self.ids, self.ends = np.concatenate(ids), np.concatenate(ends)
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
 
     def words(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per text its tokens and where each of its words ends among them, from 0 on."""
@@ -81,6 +94,7 @@ class Encoder:
         flat = [w for words in split for w in words]
         self._learn(flat)
         codes = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        self.uses += np.bincount(codes, minlength=len(self.uses))
         sizes = self.ends[codes + 1] - self.ends[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[codes] - ends[:-1], sizes)]
@@ -93,8 +107,18 @@ class Encoder:
     def encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [ids for ids, _ in self.words(texts)]
 
-    def decoded(self, texts: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([ids.tolist() for ids in texts], skip_special_tokens=False)
+    def decoded(self, texts: list[np.ndarray]) -> pa.Array:
+        ids = np.concatenate([np.zeros(0, "<u4"), *texts])
+        if self.pieces.null_count or len(ids) and ids.max() >= len(self.pieces):
+            return pa.array(self.tokenizer.decode_batch([t.tolist() for t in texts], skip_special_tokens=False), pa.string())
+        ends = np.cumsum([0, *map(len, texts)])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.pieces.take(pa.array(ids))), " ")
+
+
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> Encoder:
+    """The worker's encoder; another vocabulary takes its place."""
+    return Encoder(vocabulary)
 
 
 def cut(text: bytes) -> list[bytes]:
@@ -137,7 +161,7 @@ def _encode_chunks(vocabulary: str):
     than three words are left out.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = encoder_of(vocabulary)
         for batch in batches:
             names, rows = iter(batch.column("chunk").to_pylist()), []
             for texts in chunks(batch.column("text"), BATCH_BYTES):
@@ -186,7 +210,7 @@ class Joins:
 
 def _encode_texts(vocabulary: str, with_text: bool):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = encoder_of(vocabulary)
         for batch in batches:
             at = 0
             for texts in chunks(batch.column("text"), BATCH_BYTES):
@@ -196,7 +220,7 @@ def _encode_texts(vocabulary: str, with_text: bool):
                 ids = [encoder.encoded([row.text])[0] if i is None else i for row, i in zip(rows, ids)]
                 columns = [batch.column("document").slice(at, len(texts)), pa.array([i.tobytes() for i in ids], pa.binary())]
                 if with_text:
-                    columns.append(pa.array(encoder.decoded(ids), pa.string()))
+                    columns.append(encoder.decoded(ids))
                 yield pa.RecordBatch.from_arrays(columns, ["document", "ids", "decoded"][:len(columns)])
                 at += len(texts)
 
@@ -237,12 +261,12 @@ def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = encoder_of(vocabulary)
         for batch in batches:
             at = 0
             for ids in chunks(batch.column("ids"), BATCH_BYTES):
                 part, at = batch.slice(at, len(ids)), at + len(ids)
-                texts = pa.array(encoder.decoded([np.frombuffer(i, "<u4") for i in ids.to_pylist()]), pa.string())
+                texts = encoder.decoded([np.frombuffer(i, "<u4") for i in ids.to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(work, encoded.withColumn("decoded", F.lit("")).schema)

@@ -67,6 +67,32 @@ def test_disagreement_at_a_join_is_noticed(monkeypatch):
         assert (found if found is None else found.tolist()) == want
 
 
+def test_words_that_come_again_stay_in_memory(monkeypatch):
+    """The rare words are made up for the test."""
+    monkeypatch.setattr(token_reuse, "MAX_WORDS", 50)
+    encoder = token_reuse.Encoder(open(vocabulary(FILES[0]), encoding="utf-8").read())
+    whole, encoded = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch(self, texts, **options):
+            encoded.extend(texts)
+            return whole.encode_batch(texts, **options)
+
+    encoder.tokenizer = Counting()
+    for k in range(20):
+        text = " often often again again" + "".join(f" rare{chr(97 + k)}{chr(97 + i)}" for i in range(20))
+        assert encoder.encoded([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert " ".join(encoded).count("often") == 1 and len(encoder.known) < 100
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_unknown_tokens_are_left_out_when_decoding(name):
+    encoder = token_reuse.Encoder(open(vocabulary(name), encoding="utf-8").read())
+    texts = [np.array(ids, "<u4") for ids in ([], [5, 900, 7], [10_000_000, 5])]
+    for some in (texts[:2], texts, []):
+        assert encoder.decoded(some).to_pylist() == [encoder.tokenizer.decode(t.tolist(), skip_special_tokens=False) for t in some]
+
+
 def test_job_digests(spark, data_root):
     base = f"{data_root}/odd"
     whole = Tokenizer.from_file(vocabulary(FILES[0]))
