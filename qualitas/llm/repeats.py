@@ -7,8 +7,8 @@ have equal anchors. The windows around one anchor make a segment, and segments w
 once are dropped. The others meet by anchor in run-compressed indexes (:mod:`run_index`), which
 mark the windows that repeat.
 
-Equal segments enter an index once, with their number of copies. Their text is kept once; each copy is
-only a place. If the different segments of an anchor are too long for one index, they are
+Segments with copies repeat as a whole. They enter an index, once, only if their anchor has segments without
+copies. Their text is kept once; each copy is only a place. If the different segments of an anchor are too long for one index, they are
 split: their windows are divided by their distance to the anchor, and each part is keyed by the
 bytes that all its windows share, until the parts are small.
 
@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qualitas.llm.arrow_words import chunks
 from qualitas.llm.shingles import ODD, mixed
 from qualitas.llm.row_filter import by_key
 from qualitas.llm.run_index import RunIndex
@@ -33,10 +34,13 @@ from qualitas.session import scratch_path, shared_dir
 
 LENGTH = 200
 ANCHOR = 32
-#: Bytes of segments in one index. One anchor's segments are split beyond that.
+#: One anchor's segments are split if they have more bytes than that.
 INDEX_BYTES = 1 << 19
-#: Longest stretch of text hashed at once.
-PIECE = 1 << 20
+#: Anchors share an index until it has so many bytes. Small ones are sorted faster.
+SHARED_INDEX_BYTES = 1 << 16
+#: Bytes of text hashed at once.
+PIECE = 1 << 18
+RUNS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 class Anchors:
@@ -63,72 +67,85 @@ class Anchors:
         lowest = np.minimum(back[:windows], onward[span - 1:span - 1 + windows])
         return hashes, (lowest & np.uint64((1 << 24) - 1)).astype(np.int64)
 
-    def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per anchor: its hash and place, and the first and last window it stands for."""
-        data, found = np.frombuffer(text, np.uint8), []
-        for at in range(0, max(0, len(data) - LENGTH + 1), PIECE):
+    def of(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Per anchor: the number of its text, its hash and place, and the first and last window it stands for."""
+        data, lengths = np.frombuffer(b"".join(texts), np.uint8), np.fromiter(map(len, texts), np.int64, len(texts))
+        ends, found = np.cumsum(lengths), [(np.zeros(0, np.int64),) * 5]
+        owners = np.repeat(np.arange(len(texts)), lengths)
+        for at in range(0, len(data) - LENGTH + 1, PIECE):
             hashes, lowest = self._piece(data[at:at + PIECE + LENGTH - 1])
-            first = np.flatnonzero(np.diff(lowest, prepend=-1))
-            last = np.append(first[1:], len(lowest)) - 1
-            place = lowest[first]
-            found.append((hashes[place].view(np.int64), place + at, first + at, last + at))
-        return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 4
+            # Windows that reach into the next text don't count.
+            windows = np.arange(at, at + len(lowest))
+            windows = windows[windows + LENGTH <= ends[owners[at:at + len(lowest)]]]
+            lowest = lowest[windows - at]
+            new = np.flatnonzero(np.diff(lowest, prepend=-1))
+            first, last, place = windows[new], windows[np.append(new[1:], len(windows))[:len(new)] - 1], lowest[new]
+            owner = owners[first]
+            start = ends[owner] - lengths[owner]
+            found.append((owner, hashes[place].view(np.int64), place + at - start, first - start, last - start))
+        return tuple(map(np.concatenate, zip(*found)))
 
 
-def _bytes(batch: pa.RecordBatch) -> Iterator[bytes]:
-    return ((t or b"") for t in batch.column("text").cast(pa.binary()).to_pylist())
+def _bytes(texts: pa.Array) -> list[bytes]:
+    return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``PIECE`` bytes of text."""
+    for batch in batches:
+        at = 0
+        for texts in chunks(batch.column("text"), PIECE):
+            yield batch.slice(at, len(texts))
+            at += len(texts)
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     anchors = Anchors()
-    for batch in batches:
-        found = [anchors.of(t)[0] for t in _bytes(batch)]
-        rows = np.repeat(batch.column("row").to_numpy(), [len(f) for f in found])
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["row", "anchor"])
+    for batch in _slices(batches):
+        owner, hashes, *_ = anchors.of(_bytes(batch.column("text")))
+        yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(owner)), pa.array(hashes)], ["row", "anchor"])
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments around the wanted anchors: where they start, how far before the anchor, and their bytes.
 
-    Bytes that the task has given before are left out; the digest stands for them.
+    An anchor that one text wants is wanted in every text. Bytes that the task has given before are left
+    out; the digest stands for them.
     """
     anchors, given = Anchors(), set()
-    for batch in batches:
-        out = []
-        for row, text, wanted in zip(batch.column("row").to_pylist(), _bytes(batch), batch.column("anchors")):
-            found = anchors.of(text)
-            for k in np.flatnonzero(np.isin(found[0], wanted.values.to_numpy())):
-                key, place, first, last = (int(f[k]) for f in found)
-                segment, reach = text[first:last + LENGTH], place - first
-                digest = blake2b(segment, digest_size=16, salt=reach.to_bytes(4, "little")).digest()
-                out.append((key, row, first, reach, digest, None if digest in given else segment))
-                given.add(digest)
-        columns = list(zip(*out)) or [()] * 6
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["key", "row", "first", "reach", "digest", "segment"])
+    for batch in _slices(batches):
+        texts = _bytes(batch.column("text"))
+        found = anchors.of(texts)
+        wanted = np.isin(found[1], batch.column("anchors").flatten().to_numpy())
+        owner, keys, place, first, last = (f[wanted] for f in found)
+        digests, segments = [], []
+        for k, start, end, reach in zip(owner.tolist(), first.tolist(), (last + LENGTH).tolist(), (place - first).tolist()):
+            segment = texts[k][start:end]
+            digest = blake2b(segment, digest_size=16, salt=reach.to_bytes(4, "little")).digest()
+            digests.append(digest)
+            segments.append(None if digest in given else segment)
+            given.add(digest)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys), batch.column("row").take(pa.array(owner)), pa.array(first, pa.int32()), pa.array(place - first, pa.int32()),
+             pa.array(digests, pa.binary()), pa.array(segments, pa.binary())], ["key", "row", "first", "reach", "digest", "segment"])
 
 
 def _index(part: pa.Table) -> pa.Table:
-    """Mark the repeated windows of one part of the segments; keys stay together."""
+    """Mark the repeated windows of those segments of one part that have no copy; keys stay together."""
     part = part.take(pa.compute.sort_indices(part, sort_keys=[("key", "ascending")]))
     keys, strings, copies = part.column("key").to_numpy(), part.column("segment").to_pylist(), part.column("copies").to_pylist()
-    starts: list[list[int] | range] = []
+    runs: list[list[dict]] = []
     at = 0
     while at < len(keys):
         stop, size = at, 0
-        while stop < len(keys) and (size < INDEX_BYTES or keys[stop] == keys[stop - 1]):
+        while stop < len(keys) and (size < SHARED_INDEX_BYTES or keys[stop] == keys[stop - 1]):
             size += len(strings[stop])
             stop += 1
-        # A segment with copies repeats as a whole; in the index one of them is enough for the others.
-        found = RunIndex(strings[at:stop]).repeated_starts(LENGTH)
-        starts.extend(range(len(s) - LENGTH + 1) if n > 1 else f.tolist() for s, n, f in zip(strings[at:stop], copies[at:stop], found))
+        for n, starts in zip(copies[at:stop], RunIndex(strings[at:stop]).repeated_starts(LENGTH)):
+            stretches = np.split(starts, np.flatnonzero(np.diff(starts) != 1) + 1) if n == 1 and len(starts) else []
+            runs.append([{"start": s[0], "end": s[-1] + LENGTH} for s in stretches])
         at = stop
-    runs = []
-    for s in starts:
-        edges = [k for k in range(len(s)) if k == 0 or s[k] != s[k - 1] + 1]
-        runs.append([{"start": s[a], "end": s[b - 1] + LENGTH} for a, b in zip(edges, [*edges[1:], len(s)])])
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    return pa.table([part.column("digest"), pa.array(runs, kind)], names=["digest", "runs"])
+    return pa.table([part.column("digest"), pa.array(runs, RUNS)], names=["digest", "runs"])
 
 
 def _split(segments: DataFrame, width: int) -> DataFrame:
@@ -174,14 +191,19 @@ def repeated_runs(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     found, width = [], LENGTH - ANCHOR + 1
     while True:
         segments = _stored(segments, "different-segments")
-        sizes = segments.groupBy("key").agg(F.sum(F.length("segment")).alias("bytes"), F.sum("copies").alias("places"))
-        large = sizes.filter((F.col("bytes") > index_bytes) & F.lit(width > 1)).select("key")
-        small = segments.join(sizes.filter((F.col("places") == 1) | (F.col("bytes") > index_bytes) & F.lit(width > 1)).select("key"), "key", "left_anti")
+        sizes = segments.groupBy("key").agg(F.sum(F.length("segment")).alias("bytes"), F.sum("copies").alias("places"), F.min("copies").alias("fewest"))
+        too_large = (F.col("bytes") > index_bytes) & F.lit(width > 1)
+        large = sizes.filter(too_large).select("key")
+        # A segment with copies repeats as a whole. The index is for segments without, and for those they may match.
+        mixed_keys = sizes.filter(~too_large & (F.col("fewest") == 1) & (F.col("places") > 1)).select("key")
         total = segments.agg(F.sum(F.length("segment"))).first()[0] or 0
         parts = max(1, total // (4 * INDEX_BYTES))
+        indexed = segments.join(mixed_keys, "key", "left_semi").withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts))).groupBy("part").applyInArrow(
+            _index, "digest binary, runs array<struct<start:int,end:int>>").filter(F.size("runs") > 0)
+        copied = segments.filter("copies > 1").join(large, "key", "left_anti").select(
+            "digest", F.array(F.struct(F.lit(0).alias("start"), F.length("segment").alias("end"))).alias("runs"))
         # Stored, so that the indexes are built once whatever later joins do.
-        marked = _stored(small.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts))).groupBy("part").applyInArrow(
-            _index, "digest binary, runs array<struct<start:int,end:int>>").filter(F.size("runs") > 0), "repeated-windows")
+        marked = _stored(indexed.unionByName(copied), "repeated-windows")
         found.append(places.join(marked, "digest").select("row", F.transform(
             "runs", lambda r: F.struct((r["start"] + F.col("first")).alias("start"), (r["end"] + F.col("first")).alias("end"))).alias("runs")))
         if large.isEmpty():
@@ -198,9 +220,9 @@ def repeated_runs(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
 def without_repeats(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Per document: ``doc_id``, its bytes ``kept``, ``n_bytes`` before, and the removed ``spans``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             kept, spans, sizes = [], [], []
-            for text, runs in zip(_bytes(batch), batch.column("runs").to_pylist()):
+            for text, runs in zip(_bytes(batch.column("text")), batch.column("runs").to_pylist()):
                 merged: list[list[int]] = []
                 for start, end in sorted((r["start"], r["end"]) for r in runs or ()):
                     if merged and start <= merged[-1][1]:
@@ -211,9 +233,8 @@ def without_repeats(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFram
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 spans.append([{"start": a, "end": b} for a, b in merged])
                 sizes.append(len(text))
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["doc_id", "n_bytes", "kept", "spans"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, RUNS)], ["doc_id", "n_bytes", "kept", "spans"])
 
     runs = repeated_runs(docs, index_bytes)
     touched, whole = by_key(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text"), runs, "row")

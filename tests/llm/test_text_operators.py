@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +113,29 @@ def test_repeated_passages_go(docs, most):
     assert sorted((r[0], bytes(r[1])) for r in got) == sorted(expected)
 
 
+def test_anchors_are_the_same_alone_and_in_company():
+    """Many texts are cut at once; none may be cut by its neighbours."""
+    draw = random.Random(5)
+    texts = [bytes(draw.choices(b"abcd", k=n)) for n in (0, 150, 200, 3000, 199, 201, repeats.PIECE + 500, 0, 700, 10)]
+    anchors = repeats.Anchors()
+    owner, *together = anchors.of(texts)
+    for k, text in enumerate(texts):
+        _, hashes, place, first, last = anchors.of([text])
+        assert len(hashes) == 0 if len(text) < 200 else first[0] == 0 and last[-1] == len(text) - 200
+        assert (first[1:] == last[:-1] + 1).all() and (first <= place).all() and (place + 32 <= first + 200).all()
+        if len(text) < repeats.PIECE:
+            found = {(h, p) for h, p in zip(together[0][owner == k].tolist(), together[1][owner == k].tolist())}
+            assert found == set(zip(hashes.tolist(), place.tolist()))
+
+
+def test_texts_are_cut_in_small_batches():
+    """What a task holds of a batch of texts doesn't grow with the batch."""
+    text = "".join(random.Random(6).choices("abcdefgh ", k=3000))
+    rows = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array([text] * 2000)], ["row", "text"])
+    listed = list(repeats._list_anchors(iter([rows])))
+    assert sum(map(len, listed)) == 2000 * len(repeats.Anchors().of([text.encode()])[0]) and max(map(len, listed)) < sum(map(len, listed)) / 10
+
+
 def test_mix_meets_its_targets(spark, no_docs):
     rows = [(i, "w " * (1 + i % 7 + i % 4), f"s{i % 4}" if i % 5 else None) for i in range(4000)]
     plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"))
