@@ -131,7 +131,13 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _index(part: pa.Table) -> pa.Table:
-    """Mark the repeated windows of those segments of one part that have no copy; keys stay together."""
+    """Mark the repeated windows of those segments of one part that have no copy; keys stay together.
+
+    A segment with copies repeats as a whole. It only matters to others of its key that have none.
+    """
+    _, which = np.unique(part.column("key").to_numpy(), return_inverse=True)
+    counts = part.column("copies").to_numpy()
+    part = part.filter(pa.array(((np.bincount(which, counts) > 1) & (np.bincount(which, counts == 1) > 0))[which]))
     part = part.take(pa.compute.sort_indices(part, sort_keys=[("key", "ascending")]))
     keys, strings, copies = part.column("key").to_numpy(), part.column("segment").to_pylist(), part.column("copies").to_pylist()
     runs: list[list[dict]] = []
@@ -185,22 +191,21 @@ def repeated_runs(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     wanted = listed.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
     texts, _ = by_key(texts, wanted, "row")
     cut = _stored(texts.join(wanted, "row").mapInArrow(_cut_segments, "key bigint, row bigint, first int, reach int, digest binary, segment binary"), "segments")
-    places = cut.select("row", "first", "digest")
+    places = cut.select("key", "row", "first", "digest")
     segments = cut.groupBy("key", "digest", "reach").agg(F.count("*").alias("copies"), F.first("segment", ignorenulls=True).alias("segment"))
 
     found, width = [], LENGTH - ANCHOR + 1
     while True:
         segments = _stored(segments, "different-segments")
-        sizes = segments.groupBy("key").agg(F.sum(F.length("segment")).alias("bytes"), F.sum("copies").alias("places"), F.min("copies").alias("fewest"))
-        too_large = (F.col("bytes") > index_bytes) & F.lit(width > 1)
-        large = sizes.filter(too_large).select("key")
-        # A segment with copies repeats as a whole. The index is for segments without, and for those they may match.
-        mixed_keys = sizes.filter(~too_large & (F.col("fewest") == 1) & (F.col("places") > 1)).select("key")
-        total = segments.agg(F.sum(F.length("segment"))).first()[0] or 0
+        # An anchor has to bring many bytes to be here, so there are few of them, and texts needn't move to be told apart by them.
+        sizes = segments.groupBy("key").agg(F.sum(F.length("segment")).alias("bytes"))
+        large = sizes.filter((F.col("bytes") > index_bytes) & F.lit(width > 1)).select("key").checkpoint()
+        small = segments.join(F.broadcast(large), "key", "left_anti")
+        total = small.agg(F.sum(F.length("segment"))).first()[0] or 0
         parts = max(1, total // (4 * INDEX_BYTES))
-        indexed = segments.join(mixed_keys, "key", "left_semi").withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts))).groupBy("part").applyInArrow(
+        indexed = small.select("key", "digest", "copies", "segment", F.pmod(F.xxhash64("key"), F.lit(parts)).alias("part")).groupBy("part").applyInArrow(
             _index, "digest binary, runs array<struct<start:int,end:int>>").filter(F.size("runs") > 0)
-        copied = segments.filter("copies > 1").join(large, "key", "left_anti").select(
+        copied = small.filter("copies > 1").select(
             "digest", F.array(F.struct(F.lit(0).alias("start"), F.length("segment").alias("end"))).alias("runs"))
         # Stored, so that the indexes are built once whatever later joins do.
         marked = _stored(indexed.unionByName(copied), "repeated-windows")
@@ -209,9 +214,10 @@ def repeated_runs(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
         if large.isEmpty():
             break
         width = -(-width // 2)
-        pieces = _split(segments.join(large, "key", "left_semi"), width)
-        places = places.withColumnRenamed("digest", "whole").join(pieces.select("whole", "offset", "digest"), "whole").select(
-            "row", (F.col("first") + F.col("offset")).alias("first"), "digest").checkpoint()
+        pieces = _split(segments.join(F.broadcast(large), "key", "left_semi"), width)
+        split = places.join(F.broadcast(large), "key", "left_semi").select("row", "first", F.col("digest").alias("whole"))
+        places = split.join(pieces.select("key", "whole", "offset", "digest"), "whole").select(
+            "key", "row", (F.col("first") + F.col("offset")).alias("first"), "digest").checkpoint()
         segments = pieces.groupBy("key", "digest", "reach").agg(F.sum("copies").alias("copies"), F.first("segment").alias("segment"))
     runs = reduce(DataFrame.unionByName, found)
     return runs.groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs")).checkpoint()

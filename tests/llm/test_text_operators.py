@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pyarrow as pa
 import pytest
@@ -136,6 +138,26 @@ def test_texts_are_cut_in_small_batches():
     assert sum(map(len, listed)) == 2000 * len(repeats.Anchors().of([text.encode()])[0]) and max(map(len, listed)) < sum(map(len, listed)) / 10
 
 
+def test_segments_reach_their_index_without_joins_that_move_them(spark, docs, monkeypatch):
+    """Of all joins, only those with a broadcast table leave the segments' texts where they are."""
+    plans, stored = {}, repeats._stored
+
+    def noted(df, name):
+        with redirect_stdout(StringIO()) as plan:
+            df.explain()
+        plans[name] = plan.getvalue()
+        return stored(df, name)
+
+    monkeypatch.setattr(repeats, "_stored", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        repeats.repeated_runs(docs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans["repeated-windows"] and "SortMergeJoin" not in plans["repeated-windows"]
+
+
 def test_mix_meets_its_targets(spark, no_docs):
     rows = [(i, "w " * (1 + i % 7 + i % 4), f"s{i % 4}" if i % 5 else None) for i in range(4000)]
     plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"))
