@@ -30,7 +30,7 @@ from qualitas.llm.arrow_words import chunks
 from qualitas.llm.shingles import ODD, mixed
 from qualitas.llm.row_filter import by_key
 from qualitas.llm.run_index import RunIndex
-from qualitas.session import scratch_path, shared_dir
+from qualitas.session import shared_dir, stored
 
 LENGTH = 200
 ANCHOR = 32
@@ -175,28 +175,21 @@ def _split(segments: DataFrame, width: int) -> DataFrame:
     return parts.withColumn("digest", F.unhex(F.md5(F.concat(F.encode(F.concat_ws(",", "key", "reach"), "UTF-8"), F.col("segment")))))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """The table written to the shared folder and read back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def repeated_runs(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Per ``row`` (hash of id and text) with repeats: ``runs`` of bytes to remove, in any order."""
     shared_dir(docs.sparkSession)
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").filter(F.octet_length("text") >= LENGTH)
-    listed = _stored(texts.mapInArrow(_list_anchors, "row bigint, anchor bigint"), "anchors")
+    listed = stored(texts.mapInArrow(_list_anchors, "row bigint, anchor bigint"), "anchors")
     repeated = listed.groupBy("anchor").count().filter("count > 1").select("anchor")
     wanted = listed.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
     texts, _ = by_key(texts, wanted, "row")
-    cut = _stored(texts.join(wanted, "row").mapInArrow(_cut_segments, "key bigint, row bigint, first int, reach int, digest binary, segment binary"), "segments")
+    cut = stored(texts.join(wanted, "row").mapInArrow(_cut_segments, "key bigint, row bigint, first int, reach int, digest binary, segment binary"), "segments")
     places = cut.select("key", "row", "first", "digest")
     segments = cut.groupBy("key", "digest", "reach").agg(F.count("*").alias("copies"), F.first("segment", ignorenulls=True).alias("segment"))
 
     found, width = [], LENGTH - ANCHOR + 1
     while True:
-        segments = _stored(segments, "different-segments")
+        segments = stored(segments, "different-segments")
         # An anchor has to bring many bytes to be here, so there are few of them, and texts needn't move to be told apart by them.
         sizes = segments.groupBy("key").agg(F.sum(F.length("segment")).alias("bytes"))
         large = sizes.filter((F.col("bytes") > index_bytes) & F.lit(width > 1)).select("key").checkpoint()
@@ -208,7 +201,7 @@ def repeated_runs(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
         copied = small.filter("copies > 1").select(
             "digest", F.array(F.struct(F.lit(0).alias("start"), F.length("segment").alias("end"))).alias("runs"))
         # Stored, so that the indexes are built once whatever later joins do.
-        marked = _stored(indexed.unionByName(copied), "repeated-windows")
+        marked = stored(indexed.unionByName(copied), "repeated-windows")
         found.append(places.join(marked, "digest").select("row", F.transform(
             "runs", lambda r: F.struct((r["start"] + F.col("first")).alias("start"), (r["end"] + F.col("first")).alias("end"))).alias("runs")))
         if large.isEmpty():

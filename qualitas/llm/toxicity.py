@@ -8,9 +8,10 @@ its two log-likelihoods. A few toxic words make a text toxic however long it is,
 evidence is the mean over its strongest words, whose number follows its length. A logistic curve,
 fitted on labelled rows that the models haven't seen, turns it into a probability.
 
-The classes' counts cover all their labelled documents, the other counts every document. Counts,
-models and the words' evidence are Spark tables that grow with the corpus; no expression is left
-out. Texts are scored in blocks, each joined with the evidence of its distinct words.
+The classes' counts cover all their labelled documents, the other counts every document. Counts
+and models are Spark tables that grow with the corpus; no expression is left out. Most expressions speak
+for neither class. The evidence of the others comes to the texts in parts of bounded size, so texts stay
+where they are. They are scored in blocks, whose distinct words are looked up once.
 
 NULL and empty texts carry no evidence and get the score of a text that speaks for neither class.
 Without labels of both classes every score is 0. If an id has several labels, the highest holds.
@@ -24,12 +25,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qualitas.llm.shingles import FOLDED
-from qualitas.session import shared_dir
+from qualitas.llm.row_filter import by_key
+from qualitas.llm.shingles import FOLDED, mixed
+from qualitas.session import shared_dir, stored
 
+CLASSES = ("toxic", "ordinary", "everywhere")
 DISCOUNT = 0.75
 #: Taken off the classes' own counts, so that two or three chance sightings say little.
 CLASS_DISCOUNT = 3.0
@@ -37,6 +41,12 @@ CLASS_DISCOUNT = 3.0
 STRONGEST, STRONGEST_SHARE = 3, 0.01
 #: Distinct words a task remembers at once.
 MAX_WORDS = 500_000
+#: So many labels are sent to the texts; if there are more, texts are sent to the labels.
+BROADCAST_LABELS = 1 << 20
+#: Expressions are counted in so many groups.
+GROUPS = 256
+#: Expressions a task looks up at once, 16 bytes each.
+MODEL_EXPRESSIONS = 1 << 22
 #: Words of a block of texts; a longer text is a block of its own.
 BLOCK_WORDS = 500_000
 SPACES = FOLDED.translate(bytes([0x20]) + bytes(range(1, 256)))
@@ -74,20 +84,14 @@ def _texts(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
 def count_expressions(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Counts of every expression in the toxic, the ordinary and all documents.
 
-    ``labels`` has one row per ``doc_id`` at most.
+    A row lists ``keys`` and their counts. Expressions with the same two bytes before their last one share a row. ``labels`` has one row per ``doc_id`` at most.
     """
-    names = ("toxic", "ordinary", "everywhere")
-
-    def emit(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
-        words = list(counts[2])
-        for at in range(0, len(words), 100_000):
-            part = words[at:at + 100_000]
-            keys, owner = expressions(part)
-            keys, which = np.unique(keys, return_inverse=True)
-            sums = [np.bincount(which, np.fromiter((c[w] for w in part), np.int64, len(part))[owner], len(keys)).astype(np.int64) for c in counts]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, sums)], ["key", *names])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def emit() -> pa.RecordBatch:
+            words = sorted(counts[2])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.binary()), *(pa.array([c[w] for w in words], pa.int64()) for c in counts)], ["word", *CLASSES])
+
         counts = [Counter(), Counter(), Counter()]
         for batch in batches:
             for toxic, words in zip(batch.column("toxic").to_pylist(), _texts(batch)):
@@ -95,112 +99,189 @@ def count_expressions(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 if toxic in (0, 1):
                     counts[1 - toxic].update(words)
                 if len(counts[2]) > MAX_WORDS:
-                    yield from emit(counts)
+                    yield emit()
                     counts = [Counter(), Counter(), Counter()]
-        yield from emit(counts)
+        yield emit()
+
+    def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _gathered(batches):
+            keys, owner = expressions(words.column("word").to_pylist())
+            summed = _summed(keys, [words.column(n).to_numpy()[owner] for n in CLASSES])
+            before = summed.column("keys").to_numpy().view(np.uint64) >> np.uint64(8) & np.uint64(0xFFFF)
+            group = (mixed(before) % np.uint64(GROUPS)).astype(np.int64)
+            summed = summed.take(pa.array(np.argsort(group, kind="stable")))
+            edges = pa.array(np.append(0, np.cumsum(np.bincount(group, minlength=GROUPS))), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(range(GROUPS), pa.int32()), *(pa.ListArray.from_arrays(edges, c) for c in summed.columns)], ["group", "keys", *CLASSES])
+
+    def gather(part: pa.Table) -> pa.Table:
+        keys, *counts = (pc.list_flatten(part.column(n)).to_numpy() for n in ("keys", *CLASSES))
+        summed = _summed(keys.view(np.uint64), counts)
+        return pa.table([pa.ListArray.from_arrays(pa.array([0, len(summed)], pa.int32()), c) for c in summed.columns], names=["keys", *CLASSES])
+
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    docs = docs.select("doc_id", "text")
+    if labels.count() <= BROADCAST_LABELS:
+        labelled = docs.join(F.broadcast(labels), "doc_id", "left").select("toxic", "text")
+    else:  # Only texts that may have a label are shuffled to it.
+        some, others = by_key(docs, labels, "doc_id")
+        labelled = some.join(labels, "doc_id", "left").select("toxic", "text").unionByName(others.select(F.lit(None).cast("int").alias("toxic"), "text"))
+    words = labelled.mapInArrow(count_words, "word binary, toxic bigint, ordinary bigint, everywhere bigint")
+    # Words that begin alike meet in one task, which then finds fewer expressions that others find too.
+    words = words.withColumn("beginning", F.substring("word", 1, 4)).repartition("beginning").groupBy("beginning", "word").agg(*[F.sum(n).alias(n) for n in CLASSES])
+    lists = "keys array<bigint>, toxic array<bigint>, ordinary array<bigint>, everywhere array<bigint>"
+    return words.drop("beginning").mapInArrow(count_keys, f"group int, {lists}").groupBy("group").applyInArrow(gather, lists)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of up to about ``MAX_WORDS``, so that fewer expressions come twice."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > MAX_WORDS:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id", "left")
-    found = labelled.select("toxic", "text").mapInArrow(count, "key bigint, toxic bigint, ordinary bigint, everywhere bigint")
-    return found.groupBy("key").agg(*[F.sum(n).alias(n) for n in names])
 
+def _summed(keys: np.ndarray, counts: list[np.ndarray]) -> pa.RecordBatch:
+    """Each key once, with its counts added up."""
+    keys, which = np.unique(keys, return_inverse=True)
+    sums = [np.bincount(which, c, len(keys)).astype(np.int64) for c in counts]
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, sums)], ["keys", *CLASSES])
 
-def _smoothed(n: str, discount: float, shorter: Column) -> Column:
-    """Probability of each expression after its ``context``, backed off to that after a shorter one.
 
-    A context has at most 256 continuations, one per byte.
-    """
-    context = Window.partitionBy("context")
-    total = F.sum(n).over(context)
-    left = F.when(total > 0, F.sum(F.least(F.col(n), F.lit(discount))).over(context) / total).otherwise(1.0)
-    return F.greatest(F.col(n) - discount, F.lit(0.0)) / F.greatest(total, F.lit(1)) + left * shorter
+def _smoothed(n: np.ndarray, contexts: np.ndarray, discount: float, shorter: np.ndarray) -> np.ndarray:
+    """Probability of each expression after its context, backed off to that after a shorter one."""
+    _, which = np.unique(contexts, return_inverse=True)
+    total = np.bincount(which, n)[which]
+    left = np.where(total > 0, np.bincount(which, np.minimum(n, discount))[which] / np.maximum(total, 1), 1.0)
+    return np.maximum(n - discount, 0) / np.maximum(total, 1) + left * shorter
 
 
 def expression_evidence(counts: DataFrame) -> DataFrame:
-    """Toxic less ordinary log-likelihood (``ratio``) of each counted expression (``key``)."""
-    ending = lambda length: F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1))
-    before = None
-    for length in (1, 3, 5):
-        # From how many contexts the last bytes continue.
-        ends = counts.groupBy(ending(length).alias("key")).agg(F.count("*").alias("n"))
-        ends = ends.withColumn("context", F.shiftrightunsigned("key", 8))
-        if before is None:
-            ends = ends.withColumn("shorter", F.lit(1 / 256))
-        else:
-            ends = ends.withColumn("end", ending(length - 2)).join(before, "end")
-        before = ends.select(F.col("key").alias("end"), _smoothed("n", DISCOUNT, F.col("shorter")).alias("shorter"))
-    known = counts.withColumns({"end": ending(5), "context": F.shiftrightunsigned("key", 8)}).join(before, "end")
-    known = known.withColumn("shared", _smoothed("everywhere", DISCOUNT, F.col("shorter")))
-    toxic, ordinary = (_smoothed(n, CLASS_DISCOUNT, F.col("shared")) for n in ("toxic", "ordinary"))
-    # Where only one class has seen a context, what neither has seen after it speaks for neither.
-    one_sided = F.least(*[F.sum(n).over(Window.partitionBy("context")) for n in ("toxic", "ordinary")]) == 0
-    unknown = one_sided & (F.greatest("toxic", "ordinary") <= CLASS_DISCOUNT)
-    return known.select("key", F.when(unknown, 0.0).otherwise(F.log(toxic) - F.log(ordinary)).alias("ratio"))
-
-
-def _blocks(docs: DataFrame) -> DataFrame:
-    """Texts in blocks: ``ids``, ``lengths`` in words, ``codes`` of all their words, and the distinct ``words``."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, lengths, codes, known = [], [], [], {}
-
-        def block() -> pa.RecordBatch:
-            columns = [pa.concat_arrays(ids), pa.array(lengths, pa.int32()), pa.array(codes, pa.int32()), pa.array(list(known), pa.binary())]
-            return pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], ["ids", "lengths", "codes", "words"])
+    """Toxic less ordinary log-likelihood of the counted expressions, as packed ``keys`` and ``ratios``.
 
+    Expressions that speak for neither class are left out.
+    """
+    def last_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, words in enumerate(_texts(batch)):
-                if ids and len(codes) + len(words) > BLOCK_WORDS:
-                    yield block()
-                    ids, lengths, codes, known = [], [], [], {}
-                ids.append(batch.column("doc_id").slice(row, 1))
-                lengths.append(len(words))
-                codes += [known.setdefault(w, len(known)) for w in words]
-        if ids:
-            yield block()
+            keys = batch.column("keys").flatten().to_numpy().view(np.uint64)
+            ends = np.bincount((keys & np.uint64(0xFF)).astype(np.int64), minlength=256)
+            yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(ends)], ["byte", "n"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(pack, f"ids array<{kind}>, lengths array<int>, codes array<int>, words array<binary>")
+    # From how many contexts each byte continues.
+    ends = np.zeros(256)
+    for row in counts.select("keys").mapInArrow(last_bytes, "byte int, n bigint").groupBy("byte").agg(F.sum("n").alias("n")).collect():
+        ends[row["byte"]] = row["n"]
+    single = _smoothed(ends, np.zeros(256, np.int64), DISCOUNT, np.full(256, 1 / 256))
 
+    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                keys, toxic, ordinary, everywhere = (batch.column(n)[row].values.to_numpy() for n in ("keys", *CLASSES))
+                keys = keys.view(np.uint64)
+                shorter = single[(keys & np.uint64(0xFF)).astype(np.int64)]
+                for length in (3, 5):
+                    endings, first, which, n = np.unique(
+                        keys & np.uint64((1 << 8 * length) - 1), return_index=True, return_inverse=True, return_counts=True)
+                    shorter = _smoothed(n, endings >> np.uint64(8), DISCOUNT, shorter[first])[which]
+                contexts = keys >> np.uint64(8)
+                shared = _smoothed(everywhere, contexts, DISCOUNT, shorter)
+                ratio = np.log(_smoothed(toxic, contexts, CLASS_DISCOUNT, shared)) - np.log(_smoothed(ordinary, contexts, CLASS_DISCOUNT, shared))
+                # Where only one class has seen a context, what neither has seen after it speaks for neither.
+                _, which = np.unique(contexts, return_inverse=True)
+                one_sided = np.minimum(np.bincount(which, toxic), np.bincount(which, ordinary))[which] == 0
+                ratio[one_sided & (np.maximum(toxic, ordinary) <= CLASS_DISCOUNT)] = 0
+                known = ratio != 0
+                yield pa.RecordBatch.from_arrays([pa.array([v[known].tobytes()], pa.binary()) for v in (keys, ratio)], ["keys", "ratios"])
+
+    return counts.mapInArrow(ratios, "keys binary, ratios binary")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in blocks: ``ids``, ``lengths`` in words, ``codes`` of all their words, and the distinct ``words`` with no ``evidence`` yet."""
+    ids, lengths, codes, known = [], [], [], {}
+
+    def block() -> pa.RecordBatch:
+        columns = [
+            pa.concat_arrays(ids), pa.array(lengths, pa.int32()), pa.array(codes, pa.int32()), pa.array(list(known), pa.binary()), pa.array(np.zeros(len(known)))]
+        return pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], ["ids", "lengths", "codes", "words", "evidence"])
 
-def _word_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = batch.column("word")
-        keys, owner = expressions(words.to_pylist())
-        for at in range(0, len(keys), 1 << 16):
-            part = slice(at, at + (1 << 16))
-            yield pa.RecordBatch.from_arrays([words.take(pa.array(owner[part])), pa.array(keys[part].view(np.int64))], ["word", "key"])
+        for row, words in enumerate(_texts(batch)):
+            if ids and len(codes) + len(words) > BLOCK_WORDS:
+                yield block()
+                ids, lengths, codes, known = [], [], [], {}
+            ids.append(batch.column("doc_id").slice(row, 1))
+            lengths.append(len(words))
+            codes += [known.setdefault(w, len(known)) for w in words]
+    if ids:
+        yield block()
+
+
+def _models(ratios: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The expressions' evidence in sorted parts of bounded size."""
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        keys, values = np.frombuffer(b"".join(k for k, _ in held), np.uint64), np.frombuffer(b"".join(v for _, v in held))
+        order = np.argsort(keys)
+        return keys[order], values[order]
+
+    held, size = [], 0
+    for row in ratios.toLocalIterator():
+        if held and size + len(row["keys"]) > 8 * MODEL_EXPRESSIONS:
+            yield joined()
+            held, size = [], 0
+        held.append((row["keys"], row["ratios"]))
+        size += len(row["keys"])
+    yield joined()
 
 
 def with_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     """Columns doc_id and ``evidence``, the mean log-likelihood difference of the strongest words.
 
     ``ratios`` holds expressions as :func:`expression_evidence` gives them; others speak for neither class.
+    Tasks get them in parts. A second part finds the blocks of texts stored, with what their words have so far.
     """
     shared_dir(docs.sparkSession)
-    blocks = _blocks(docs).withColumn("block", F.monotonically_increasing_id()).checkpoint()
-    listed = blocks.select("block", F.posexplode("words").alias("code", "word"))
-    spelled = listed.select("word").distinct().mapInArrow(_word_expressions, "word binary, key bigint")
-    words = spelled.join(ratios, "key").groupBy("word").agg(F.sum("ratio").alias("evidence"))
-    each = listed.join(words, "word").groupBy("block").agg(F.collect_list("code").alias("known"), F.collect_list("evidence").alias("evidence"))
+
+    def add(keys: np.ndarray, values: np.ndarray):
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    block = batch.slice(row, 1)
+                    words, so_far = block.column("words")[0].values, block.column("evidence")[0].values.to_numpy()
+                    found, owner = expressions(words.to_pylist())
+                    found, which = np.unique(found, return_inverse=True)
+                    place = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+                    known = np.where(keys[place] == found, values[place], 0.0) if len(keys) else np.zeros(len(found))
+                    sums = pa.array(so_far + np.bincount(owner, known[which], len(words)))
+                    yield block.set_column(4, "evidence", pa.ListArray.from_arrays(pa.array([0, len(sums)], pa.int32()), sums))
+
+        return look_up
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                ids, lengths, codes, known, evidence = (batch.column(n)[row].values for n in ("ids", "lengths", "codes", "known", "evidence"))
-                codes, out = codes.to_numpy(), []
-                if known is not None:
-                    by_code = np.zeros(codes.max() + 1)
-                    by_code[known.to_numpy()] = evidence.to_numpy()
-                    codes = by_code[codes]
-                ends = np.cumsum(lengths.to_numpy())
-                for n, end in zip(lengths.to_pylist(), ends):
-                    strongest = np.sort(codes[end - n:end])[-STRONGEST - int(STRONGEST_SHARE * n):]
+            for row in range(len(batch)):
+                ids, lengths, codes, evidence = (batch.column(n)[row].values for n in ("ids", "lengths", "codes", "evidence"))
+                each, out = evidence.to_numpy()[codes.to_numpy()], []
+                for n, end in zip(lengths.to_pylist(), np.cumsum(lengths.to_numpy())):
+                    strongest = np.sort(each[end - n:end])[-STRONGEST - int(STRONGEST_SHARE * n):]
                     out.append(float(strongest.mean()) if n else 0.0)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(out, pa.float64())], ["doc_id", "evidence"])
 
+    def then(first, second):
+        return lambda batches: second(first(batches))
+
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return blocks.drop("words").join(each, "block", "left").select("ids", "lengths", "codes", "known", "evidence").mapInArrow(
-        score, f"doc_id {kind}, evidence double")
+    rows, steps = docs.select("doc_id", "text"), _blocks
+    for part, model in enumerate(_models(ratios)):
+        if part:
+            blocks = rows.mapInArrow(steps, f"ids array<{kind}>, lengths array<int>, codes array<int>, words array<binary>, evidence array<double>")
+            rows, steps = stored(blocks, "scored-blocks"), iter
+        steps = then(steps, add(*model))
+    return rows.mapInArrow(then(steps, score), f"doc_id {kind}, evidence double")
 
 
 def fit_curve(evidence: DataFrame, labels: DataFrame) -> tuple[float, float]:
@@ -226,8 +307,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     """Per document: ``held_out``, ``score`` (probability of being toxic) and ``predicted``."""
     shared_dir(docs.sparkSession)
     known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).filter(fold(F.col("doc_id")) == "counts")
-    counts = count_expressions(docs, known).checkpoint()
-    evidence = with_evidence(docs, expression_evidence(counts)).checkpoint()
+    counts = stored(count_expressions(docs, known), "expressions")
+    evidence = with_evidence(docs, expression_evidence(counts).checkpoint()).checkpoint()
     slope, offset = fit_curve(evidence, labels)
     score = F.lit(0.0) if offset == -math.inf else 1 / (1 + F.exp(-(slope * F.col("evidence") + offset)))
     return evidence.select("doc_id", (fold(F.col("doc_id")) == "held_out").alias("held_out"), score.alias("score")).withColumn(

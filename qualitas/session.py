@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _context(spark: SparkSession):
@@ -40,3 +40,10 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path below the shared folder for one run's own files."""
     base = shared_dir(spark)
     return "/".join([base, *parts, uuid.uuid4().hex])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written to the shared folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -140,7 +140,7 @@ def test_texts_are_cut_in_small_batches():
 
 def test_segments_reach_their_index_without_joins_that_move_them(spark, docs, monkeypatch):
     """Of all joins, only those with a broadcast table leave the segments' texts where they are."""
-    plans, stored = {}, repeats._stored
+    plans, stored = {}, repeats.stored
 
     def noted(df, name):
         with redirect_stdout(StringIO()) as plan:
@@ -148,7 +148,7 @@ def test_segments_reach_their_index_without_joins_that_move_them(spark, docs, mo
         plans[name] = plan.getvalue()
         return stored(df, name)
 
-    monkeypatch.setattr(repeats, "_stored", noted)
+    monkeypatch.setattr(repeats, "stored", noted)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -259,6 +259,25 @@ def test_rare_toxic_words_count_in_a_large_class(spark):
     assert found[3] > 1 > abs(found[4]) and len(found) == 4
 
 
+def test_toxicity_scores_do_not_depend_on_how_tables_are_sent(spark, docs, monkeypatch):
+    """Labels and models that are too large for one broadcast give the same scores."""
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    rows = lambda: sorted((r["doc_id"], round(r["score"], 9)) for r in toxicity.toxicity_scores(docs, labels).collect())
+    expected = rows()
+    assert len({score for _, score in expected}) > 10
+    monkeypatch.setattr(toxicity, "BROADCAST_LABELS", 0)
+    monkeypatch.setattr(toxicity, "MODEL_EXPRESSIONS", 600)
+    assert rows() == expected
+
+
+def test_toxicity_models_are_not_joined_with_words(spark, docs):
+    """A row per word and expression would take several times the room of the texts."""
+    ratios = toxicity.expression_evidence(toxicity.count_expressions(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")))
+    with redirect_stdout(StringIO()) as plan:
+        toxicity.with_evidence(docs, ratios).explain()
+    assert "MapInArrow" in plan.getvalue() and "Join" not in plan.getvalue()
+
+
 def test_near_duplicates_link_like_all_pairs(docs, no_docs):
     def shingles(text):
         words = re.findall(SPACE, re.sub("[A-Z]", lambda m: m[0].lower(), text))
